@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicast.functions.parsing import corpus_weight_fields
+from lexicast.functions.parsing import corpus_record_fields, corpus_weight_fields
 from lexicast.functions.text import full_match
 from lexicast.operators import ngrams
 from lexicast.operators.ngrams import corpus_counts, ngram_occurrences, with_tokens
@@ -20,7 +20,8 @@ from lexicast.operators.features import reusable
 from lexicast.operators.ranking import rank_within_groups, top_per_group
 from lexicast.plans import prediction
 from lexicast.profiles import HEBREW_LETTERS, TextProfile, profile_from_table
-from lexicast.sources.tables import read_table, spread
+from lexicast.plans.staged import staged_prediction_build
+from lexicast.sources.tables import fresh_dir, read_table, spread
 
 
 def corpus(spark: SparkSession, dataset_dir: str) -> tuple[DataFrame, TextProfile]:
@@ -258,3 +259,29 @@ def continuations(best: DataFrame, steps: int) -> DataFrame:
                          (~go).alias("stopped"))
     return state.select("w1", "w2", F.array_join("words", " ").alias("continuation"),
                         F.size("words").cast("int").alias("length"))
+
+
+def validate_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split corpus records into typed valid rows and a quarantine of the rest (nulls included)."""
+    f = corpus_record_fields(F.col("text"))
+    tagged = records.select("record_id", "text", *[f[c].alias(c) for c in
+                                                   ("ok", "ngram", "year", "match_count", "page_count", "volume_count")])
+    valid = tagged.where(F.col("ok")).select("record_id", "ngram", "year", "match_count", "page_count", "volume_count")
+    quarantine = tagged.where(~F.col("ok")).select("record_id", "text")
+    return valid, quarantine
+
+
+def corpus_record_validation(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Typed valid records, written to a table beside a quarantine table of the rest."""
+    records = spread(read_table(spark, dataset_dir, "ngram_records"))
+    valid, quarantine = validate_records(records)
+    out = fresh_dir(spark, "validated")
+    valid.write.mode("errorifexists").parquet(f"{out}/valid")
+    quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/valid")
+
+
+def resume_prediction_build(spark: SparkSession, dataset_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The corpus-to-model build as saved stages under ``run_dir`` (resumed if it exists)."""
+    records, profile = corpus(spark, dataset_dir)
+    return staged_prediction_build(spark, records, "text", profile, run_dir or fresh_dir(spark, "staged-build"))

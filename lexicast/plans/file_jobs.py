@@ -194,3 +194,20 @@ def validate_model_lines(lines: DataFrame) -> DataFrame:
               .when(special, "not_finite")
               .when((value < 0) | (value > 1), "out_of_range"))
     return lines.select("path", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def upsert_shard_counts(spark: SparkSession, dataset_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Cumulative count table after applying every count shard exactly once."""
+    from lexicast.plans.staged import shard_counts, upsert_shards
+
+    shards = shard_counts(count_rows(spark, dataset_dir))
+    return upsert_shards(spark, table_dir or fresh_dir(spark, "count-table"), shards)
+
+
+def write_tsv_round_trip(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Corpus counts written as ``ngram<TAB>count`` files into a fresh folder and read back."""
+    from lexicast.plans import corpus_jobs
+
+    path = fresh_dir(spark, "counts-tsv")
+    tsv.write_lines(tsv.count_lines(corpus_jobs.counts(spark, dataset_dir)), path)
+    return tsv.read_counts_tsv(spark, path).drop("path")
