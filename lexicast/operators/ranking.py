@@ -2,7 +2,11 @@
 
 A ``row_number()`` window sends every row of a group to a single task, so one
 very frequent two-word context would make one straggler holding a large share
-of the table.  ``rank_within_groups`` instead:
+of the table.  ``rank_within_groups`` first finds the groups that alone hold
+at least an average task's share of the rows (there are at most as many as
+there are partitions, so the list is small and is checked on the driver).
+Ordinary groups are ranked with a plain window.  Oversized groups are ranked
+by ``rank_large_groups``, which:
 
 1. range-partitions on (group keys, order keys).  Range boundaries are sampled
    over the full sort key, so a large group is cut across several partitions;
@@ -33,13 +37,36 @@ _RUN = "__run"
 
 
 def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                       rank_col: str = "rank", num_partitions: int | None = None) -> DataFrame:
+                       rank_col: str = "rank", num_partitions: int | None = None,
+                       group_sizes: DataFrame | None = None) -> DataFrame:
     """Add ``rank_col``: the 1-based position of each row within its ``keys`` group by ``order``.
 
     Fully equal rows get consecutive ranks in an unspecified order.
+    ``group_sizes`` (``keys`` plus ``size``) may be given when a cheaper
+    source knows the group sizes; otherwise they are counted from ``df``.
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = group_sizes if group_sizes is not None else df.groupBy(*keys).agg(F.count(F.lit(1)).alias("size"))
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    # Groups holding at least 1/parts of all rows: at most ``parts`` of them.
+    large = sizes.where(F.col("size") * F.lit(parts) >= F.lit(total)).select(*keys).limit(parts + 1).collect()
+    window = Window.partitionBy(*keys).orderBy(*order)
+    if not large or total == 0:
+        return df.withColumn(rank_col, F.row_number().over(window))
+    big = F.broadcast(spark.createDataFrame([tuple(r) for r in large], sizes.select(*keys).schema))
+    if df.storageLevel == StorageLevel.NONE:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)  # read by both branches
+    small_part = df.join(big, list(keys), "left_anti").withColumn(rank_col, F.row_number().over(window))
+    big_part = rank_large_groups(df.join(big, list(keys), "left_semi"), keys, order, rank_col, parts)
+    return small_part.unionByName(big_part.select(*small_part.columns))
+
+
+def rank_large_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                      rank_col: str = "rank", num_partitions: int | None = None) -> DataFrame:
+    """Rank by range partitioning, so one group is spread over many tasks (see module notes)."""
+    spark = df.sparkSession
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_key = [F.col(k).asc() for k in keys] + list(order)
     ordered = df.repartitionByRange(parts, *sort_key).withColumn(_PART, F.spark_partition_id())
     local_window = Window.partitionBy(_PART, *keys).orderBy(*order)
@@ -73,9 +100,9 @@ def score_order(score: str = "p", tie: str = "w3") -> list[Column]:
     return [F.col(score).desc_nulls_last(), F.col(tie).asc()]
 
 
-def rank_contexts(model: DataFrame, rank_col: str = "rank") -> DataFrame:
+def rank_contexts(model: DataFrame, rank_col: str = "rank", context_sizes: DataFrame | None = None) -> DataFrame:
     """Rank every trigram within its (w1, w2) context by score, then w3."""
-    return rank_within_groups(model, ["w1", "w2"], score_order(), rank_col)
+    return rank_within_groups(model, ["w1", "w2"], score_order(), rank_col, group_sizes=context_sizes)
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], score: str, tie: str) -> DataFrame:

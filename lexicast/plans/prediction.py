@@ -26,9 +26,15 @@ def scored_trigrams(counts: DataFrame) -> DataFrame:
 
 
 def model_from_counts(counts: DataFrame) -> DataFrame:
-    """Ranked next-word table ``w1, w2, w3, p, rank`` from a mixed-order count table."""
+    """Ranked next-word table ``w1, w2, w3, p, rank`` from a mixed-order count table.
+
+    Context sizes for the ranking come from the (persisted) trigram counts, an
+    upper bound of the scored rows per context, without re-running the joins.
+    """
+    counts = reusable(counts)
     scored = scored_trigrams(counts).select("w1", "w2", "w3", "p")
-    return rank_contexts(scored).select(*MODEL_COLUMNS)
+    sizes = counts.where(F.col("n") == 3).groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("size"))
+    return rank_contexts(scored, context_sizes=sizes).select(*MODEL_COLUMNS)
 
 
 def build_prediction_table(records: DataFrame, text_col: str, profile: TextProfile,

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lexicast.operators.ranking import rank_within_groups, score_order, top_per_group
+from lexicast.operators.ranking import rank_large_groups, rank_within_groups, score_order, top_per_group
 
 
 def skewed(spark, n=20000, seed=7):
@@ -41,3 +41,11 @@ def test_top_per_group_matches_rank_one(spark):
     ranked = rank_within_groups(df, ["w1", "w2"], score_order()).where("rank = 1").select("w1", "w2", "w3", "p")
     assert top.select("w1", "w2", "w3", "p").exceptAll(ranked).count() == 0
     assert top.count() == ranked.count()
+
+
+def test_range_path_alone_matches_window(spark):
+    df = skewed(spark, n=6000, seed=5)
+    got = rank_large_groups(df, ["w1", "w2"], score_order(), num_partitions=13)
+    w = Window.partitionBy("w1", "w2").orderBy(F.col("p").desc(), F.col("w3"))
+    expected = df.withColumn("rank", F.row_number().over(w)).select(*got.columns)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
