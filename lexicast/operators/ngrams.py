@@ -74,12 +74,15 @@ def ngram_occurrences(records: DataFrame, tokens_col: str = "tokens", weight_col
     tokens = F.col(tokens_col)
     base = records.select(*keep, weight.alias("w"), F.size(tokens).cast("bigint").alias("__k"),
                           _windows(tokens).alias("__win"))
+    # The outer generators keep the optimizer from inferring a "non-empty" filter
+    # that it would push below the scan, re-evaluating the tokenizer there; the
+    # NULL row of an empty record is dropped by the ``a`` check below instead.
     if with_start:
-        pos = base.select(*keep, "w", "__k", F.posexplode("__win").alias("__i", "__s"))
+        pos = base.select(*keep, "w", "__k", F.posexplode_outer("__win").alias("__i", "__s"))
         pos = pos.select(*keep, "w", "__k", (F.col("__i") + 1).alias("start"), "__s.*")
         extra = ["start"]
     else:
-        pos = base.select(*keep, "w", "__k", F.inline("__win"))
+        pos = base.select(*keep, "w", "__k", F.inline_outer("__win"))
         extra = []
     a, b, c, w = F.col("a"), F.col("b"), F.col("c"), F.col("w")
     null = F.lit(None).cast("string")
@@ -96,7 +99,7 @@ def ngram_occurrences(records: DataFrame, tokens_col: str = "tokens", weight_col
     if with_total:
         # The last position of a record (no next word) carries the record's token count.
         grams.insert(0, gram(0, null, null, null, b.isNull(), w * F.col("__k")))
-    out = pos.select(*keep, *extra, F.inline(F.array(*grams)))
+    out = pos.where(a.isNotNull()).select(*keep, *extra, F.inline(F.array(*grams)))
     return out.where(F.col("__ok")).drop("__ok")
 
 
