@@ -87,11 +87,14 @@ def salted_join(big: DataFrame, lookup: DataFrame, on: list[tuple[str, str]], we
 
 
 def pair_table(counts: DataFrame, total: int) -> DataFrame:
-    """Every bigram (px, py) with its count ``pc`` and the count ``yc`` of py."""
+    """Every bigram (px, py) with its count ``pc`` and the count ``yc`` of py.
+
+    Kept (memory, then disk): both trigram lookups and their hot-key checks read it.
+    """
     bi = bigram_counts(counts).select(F.col("w1").alias("px"), F.col("w2").alias("py"), F.col("cnt").alias("pc"))
     uni = unigram_counts(counts).select(F.col("w1").alias("u"), F.col("cnt").alias("yc"))
     joined = salted_join(bi, uni, [("py", "u")], "yc", total)
-    return joined.select("px", "py", "pc", "yc")
+    return reusable(joined.select("px", "py", "pc", "yc"))
 
 
 def _renamed(pairs: DataFrame, prefix: str) -> DataFrame:
