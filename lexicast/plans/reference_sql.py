@@ -245,3 +245,75 @@ recs AS (
                 AND NOT list_contains(stop.words, x)) AS t
   FROM text_lines, stop WHERE line IS NOT NULL)"""
 TEXT_LINES_PREDICTION_TABLE_SQL = f"WITH {_TEXT_LINE_RECORDS}, {_GRAMS}, {_MODEL}\nSELECT * FROM model"
+
+# Five-field records weighted by match_count; tokens from the n-gram field only.
+_WEIGHTED = r"""
+stop AS (SELECT coalesce(list(word), []) AS words FROM stop_words),
+wrecs AS (
+  SELECT TRY_CAST(split_part(text, chr(9), 3) AS BIGINT) AS w,
+         list_filter(
+           list_transform(regexp_split_to_array(split_part(text, chr(9), 1), '[ \t\n\r\f]+'),
+                          lambda x: regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')),
+           lambda x: regexp_full_match(x, '[\x{05D0}-\x{05EA}]+') AND NOT list_contains(stop.words, x)) AS t
+  FROM ngram_records, stop
+  WHERE regexp_full_match(text, '[^\t]*\t[0-9]{4}\t[0-9]+\t[0-9]+\t[0-9]+')
+    AND TRY_CAST(split_part(text, chr(9), 3) AS BIGINT) IS NOT NULL),
+wpos AS (SELECT unnest(range(1, len(t) + 1)) AS i, t, w FROM wrecs),
+wgrams AS (
+  SELECT 1 AS n, t[i] AS w1, NULL AS w2, NULL AS w3, w FROM wpos
+  UNION ALL SELECT 2, t[i], t[i + 1], NULL, w FROM wpos WHERE i + 1 <= len(t)
+  UNION ALL SELECT 3, t[i], t[i + 1], t[i + 2], w FROM wpos WHERE i + 2 <= len(t)),
+counts AS (
+  SELECT CAST(n AS INTEGER) AS n, w1, w2, w3, CAST(sum(w) AS BIGINT) AS cnt FROM wgrams GROUP BY ALL HAVING sum(w) <> 0
+  UNION ALL
+  SELECT 0, NULL, NULL, NULL, CAST(coalesce(sum(len(t) * w), 0) AS BIGINT) FROM wrecs)"""
+WEIGHTED_NGRAM_COUNTS_SQL = f"WITH {_WEIGHTED}\nSELECT * FROM counts"
+WEIGHTED_PREDICTION_TABLE_SQL = f"WITH {_WEIGHTED}, {_MODEL}\nSELECT * FROM model"
+
+CORPUS_RECORD_VALIDATION_SQL = r"""
+WITH f AS (
+  SELECT record_id, string_split(text, chr(9)) AS p FROM ngram_records
+  WHERE regexp_full_match(text, '[^ \t]+(?: [^ \t]+){0,2}\t[0-9]{4}\t[0-9]+\t[0-9]+\t[0-9]+'))
+SELECT record_id, p[1] AS ngram, CAST(p[2] AS INTEGER) AS year, TRY_CAST(p[3] AS BIGINT) AS match_count,
+       TRY_CAST(p[4] AS BIGINT) AS page_count, TRY_CAST(p[5] AS BIGINT) AS volume_count
+FROM f
+WHERE TRY_CAST(p[3] AS BIGINT) >= TRY_CAST(p[4] AS BIGINT) AND TRY_CAST(p[4] AS BIGINT) >= TRY_CAST(p[5] AS BIGINT)
+  AND TRY_CAST(p[5] AS BIGINT) >= 1"""
+
+COUNT_TABLE_GAPS_SQL = f"""WITH {_COUNT_LINES},
+g AS (
+  SELECT t.w1, t.w2, t.w3,
+         NOT EXISTS (SELECT 1 FROM merged u WHERE u.n = 1 AND u.w1 = t.w2) AS missing_w2,
+         NOT EXISTS (SELECT 1 FROM merged u WHERE u.n = 1 AND u.w1 = t.w3) AS missing_w3,
+         NOT EXISTS (SELECT 1 FROM merged b WHERE b.n = 2 AND b.w1 = t.w1 AND b.w2 = t.w2) AS missing_w1w2,
+         NOT EXISTS (SELECT 1 FROM merged b WHERE b.n = 2 AND b.w1 = t.w2 AND b.w2 = t.w3) AS missing_w2w3,
+         NOT EXISTS (SELECT 1 FROM merged z WHERE z.n = 0) AS no_total
+  FROM merged t WHERE t.n = 3)
+SELECT * FROM g WHERE missing_w2 OR missing_w3 OR missing_w1w2 OR missing_w2w3"""
+
+# Trigram occurrences of the held-out lines (same token rule), as a "test" relation.
+_TEST_TRIGRAMS = r"""
+tl AS (
+  SELECT file_name, "offset",
+         list_filter(
+           list_transform(regexp_split_to_array(line, '[ \t\n\r\f]+'),
+                          lambda x: regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')),
+           lambda x: regexp_full_match(x, '[\x{05D0}-\x{05EA}]+') AND NOT list_contains(stop.words, x)) AS t
+  FROM text_lines, stop WHERE line IS NOT NULL),
+tpos AS (SELECT unnest(range(1, len(t) + 1)) AS i, t FROM tl),
+test AS (SELECT t[i] AS w1, t[i + 1] AS w2, t[i + 2] AS w3 FROM tpos WHERE i + 2 <= len(t))"""
+HELD_OUT_LOG_SCORE_SQL = f"""WITH {_HEBREW_RECORDS}, {_GRAMS}, {_MODEL}, {_TEST_TRIGRAMS}
+SELECT CAST(count(*) AS BIGINT) AS test_trigrams, CAST(count(s.p) AS BIGINT) AS scored,
+       avg(-ln(CAST(s.p AS DOUBLE))) AS mean_neg_log_p
+FROM test LEFT JOIN scored s ON s.w1 = test.w1 AND s.w2 = test.w2 AND s.w3 = test.w3"""
+HELD_OUT_TOP1_ACCURACY_SQL = f"""WITH {_HEBREW_RECORDS}, {_GRAMS}, {_MODEL}, {_TEST_TRIGRAMS},
+j AS (SELECT test.w3 AS actual, m.w3 AS top
+      FROM test LEFT JOIN (SELECT w1, w2, w3 FROM model WHERE rank = 1) m ON m.w1 = test.w1 AND m.w2 = test.w2)
+SELECT CAST(count(*) AS BIGINT) AS test_trigrams, CAST(count(top) AS BIGINT) AS known_contexts,
+       CAST(count(*) FILTER (WHERE top = actual) AS BIGINT) AS hits,
+       CASE WHEN count(top) > 0 THEN CAST(count(*) FILTER (WHERE top = actual) AS DOUBLE) / count(top) END AS accuracy
+FROM j"""
+LINE_END_SUGGESTIONS_SQL = f"""WITH {_HEBREW_RECORDS}, {_GRAMS}, {_MODEL}, {_TEST_TRIGRAMS},
+ends AS (SELECT file_name, "offset", t[len(t) - 1] AS w1, t[len(t)] AS w2 FROM tl WHERE len(t) >= 2)
+SELECT e.file_name, e."offset", e.w1, e.w2, m.w3, m.p, m.rank
+FROM ends e JOIN model m ON m.w1 = e.w1 AND m.w2 = e.w2 WHERE m.rank <= 3"""
