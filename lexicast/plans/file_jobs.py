@@ -59,21 +59,21 @@ def index_by_middle_word(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 def count_file_numerators(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """n1, n2, n3 of every trigram whose w3 and (w2 w3) counts exist; written as numerator lines."""
-    nums = feat.trigram_numerators(merged_counts(spark, dataset_dir))
+    nums = feat.reusable(feat.trigram_numerators(merged_counts(spark, dataset_dir)))
     tsv.write_lines(tsv.numerator_lines(nums), fresh_dir(spark, "numerators"))
     return nums
 
 
 def count_file_denominators(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """c0, c1, c2 of every trigram whose w2 and (w1 w2) counts exist; written as denominator lines."""
-    dens = feat.trigram_denominators(merged_counts(spark, dataset_dir))
+    dens = feat.reusable(feat.trigram_denominators(merged_counts(spark, dataset_dir)))
     tsv.write_lines(tsv.denominator_lines(dens), fresh_dir(spark, "denominators"))
     return dens
 
 
 def model_from_count_files(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Ranked next-word table rebuilt from saved counts; written as ordered model lines."""
-    model = prediction.model_from_counts(merged_counts(spark, dataset_dir))
+    model = feat.reusable(prediction.model_from_counts(merged_counts(spark, dataset_dir)))
     tsv.write_ordered_model(model, fresh_dir(spark, "model"))
     return model
 
@@ -151,7 +151,7 @@ def feature_defect_report(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 def score_feature_files(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Merged features with the stored float score (NULL on a zero divisor); written as model lines."""
-    scored = feat.score_features(merge_feature_files(spark, dataset_dir))
+    scored = feat.reusable(feat.score_features(merge_feature_files(spark, dataset_dir)))
     tsv.write_lines(tsv.model_lines(scored), fresh_dir(spark, "scores"))
     return scored
 
