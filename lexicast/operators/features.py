@@ -51,17 +51,19 @@ def read_total(counts: DataFrame) -> int:
 
 
 def salted_join(big: DataFrame, lookup: DataFrame, on: list[tuple[str, str]], weight: str, total: int) -> DataFrame:
-    """Inner equi-join of ``big`` with a one-row-per-key ``lookup``, salting hot keys.
+    """Inner equi-join of ``big`` with a small-per-key ``lookup``, salting hot keys.
 
     ``weight`` is a lookup column that bounds how many ``big`` rows share the
-    key (an n-gram count bounds the rows of the longer n-grams containing it).
+    key (an n-gram count bounds the rows of the longer n-grams containing it),
+    the same on every lookup row of a key; ``total`` bounds their sum.
     """
     spark = big.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     lkeys = [r for _, r in on]
     salts = F.ceil(F.col(weight) * F.lit(parts) / F.lit(max(total, 1))).cast("int")
     hot_rows = (lookup.where(F.col(weight) * F.lit(HOT_FRACTION) >= F.lit(total))
-                .select(*[F.col(k).alias("__h_" + k) for k in lkeys], F.greatest(salts, F.lit(1)).alias("__salts")))
+                .select(*[F.col(k).alias("__h_" + k) for k in lkeys], F.greatest(salts, F.lit(1)).alias("__salts"))
+                .dropDuplicates(["__h_" + k for k in lkeys]))
 
     def matches(pairs: list[tuple[str, str]]) -> Column:
         cond = None

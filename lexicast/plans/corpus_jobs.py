@@ -16,7 +16,7 @@ from lexicast.functions.parsing import corpus_record_fields, corpus_weight_field
 from lexicast.functions.text import full_match
 from lexicast.operators import ngrams
 from lexicast.operators.ngrams import corpus_counts, ngram_occurrences, with_tokens
-from lexicast.operators.features import reusable
+from lexicast.operators.features import reusable, salted_join
 from lexicast.operators.ranking import rank_within_groups, top_per_group
 from lexicast.plans import prediction
 from lexicast.profiles import HEBREW_LETTERS, TextProfile, profile_from_table
@@ -242,21 +242,27 @@ def greedy_continuations(spark: SparkSession, dataset_dir: str, steps: int = 5)
 def continuations(best: DataFrame, steps: int) -> DataFrame:
     """Follow each context's best-next-word chain for up to ``steps`` words.
 
-    ``best`` has one row per context (w1, w2, w3).  Each step is one join of the
-    chain ends against ``best``; a chain that finds no next word keeps its end
-    and so stays stopped.
+    ``best`` has one row per context (w1, w2, w3).  Each step looks up the next
+    word of every chain end.  Many chains can end in the same pair, so the
+    lookup table carries each pair's exact fan-in (number of chains ending
+    there) and the step is a salted join on it; a chain that finds no next
+    word keeps its end and so stays stopped.  Each step's state is
+    checkpointed, so the plan does not grow with the number of steps.
     """
     nxt = best.select(F.col("w1").alias("k1"), F.col("w2").alias("k2"), F.col("w3").alias("nx"))
-    state = best.select("w1", "w2", F.col("w2").alias("a"), F.col("w3").alias("b"),
-                        F.array("w3").alias("words"), F.lit(False).alias("stopped"))
+    state = best.select("w1", "w2", F.col("w2").alias("a"), F.col("w3").alias("b"), F.array("w3").alias("words"))
+    chains = best.count()
     for _ in range(steps - 1):
-        j = state.join(nxt, (state["a"] == nxt["k1"]) & (state["b"] == nxt["k2"]) & ~state["stopped"], "left")
+        fanin = state.groupBy("a", "b").agg(F.count(F.lit(1)).alias("fanin"))
+        lookup = (fanin.join(nxt, (fanin["a"] == nxt["k1"]) & (fanin["b"] == nxt["k2"]), "left")
+                  .select(F.col("a").alias("la"), F.col("b").alias("lb"), "nx", "fanin"))
+        j = salted_join(state, lookup, [("a", "la"), ("b", "lb")], "fanin", chains)
         go = F.col("nx").isNotNull()
         state = j.select("w1", "w2",
                          F.when(go, F.col("b")).otherwise(F.col("a")).alias("a"),
                          F.when(go, F.col("nx")).otherwise(F.col("b")).alias("b"),
-                         F.when(go, F.concat("words", F.array("nx"))).otherwise(F.col("words")).alias("words"),
-                         (~go).alias("stopped"))
+                         F.when(go, F.concat("words", F.array("nx"))).otherwise(F.col("words")).alias("words"))
+        state = state.checkpoint()
     return state.select("w1", "w2", F.array_join("words", " ").alias("continuation"),
                         F.size("words").cast("int").alias("length"))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lexicast.functions.text import split_records
 from lexicast.operators import ngrams
-from lexicast.operators.features import reusable
+from lexicast.operators.features import reusable, salted_join
 from lexicast.operators.ngrams import corpus_counts, ngram_occurrences, with_tokens
 from lexicast.operators.ranking import top_per_group
 from lexicast.plans import corpus_jobs, prediction
@@ -111,9 +111,16 @@ def line_end_suggestions(spark: SparkSession, dataset_dir: str, k: int = 3) -> D
     top = prediction.top_k(model, k)
     lines = spread(read_table(spark, dataset_dir, "text_lines")).select("file_name", "offset", "line")
     tok = with_tokens(lines, "line", text_profile(spark, dataset_dir))
-    ctx = (tok.where(F.size("tokens") >= 2)
-           .select("file_name", "offset", F.element_at("tokens", -2).alias("w1"), F.element_at("tokens", -1).alias("w2")))
-    return ctx.join(top, ["w1", "w2"], "inner").select("file_name", "offset", "w1", "w2", "w3", "p", "rank")
+    ctx = reusable(tok.where(F.size("tokens") >= 2)
+                   .select("file_name", "offset", F.element_at("tokens", -2).alias("w1"),
+                           F.element_at("tokens", -1).alias("w2")))
+    # Many lines can end in one context: weigh each context by its exact number
+    # of lines so that a hot one is salted across partitions.
+    fanin = ctx.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("lines"))
+    lookup = (top.join(fanin, ["w1", "w2"], "inner")
+              .select(F.col("w1").alias("t1"), F.col("w2").alias("t2"), "w3", "p", "rank", "lines"))
+    j = salted_join(ctx, lookup, [("w1", "t1"), ("w2", "t2")], "lines", ctx.count())
+    return j.select("file_name", "offset", "w1", "w2", "w3", "p", "rank")
 
 
 def em_interpolation_weights(spark: SparkSession, dataset_dir: str, iterations: int = 30,

@@ -40,3 +40,14 @@ def test_salted_lookups_equal_plain_joins(spark):
     got = feat.trigram_features(counts)
     expected = plain_features(counts)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_salted_join_with_several_lookup_rows_per_key(spark):
+    big = spark.createDataFrame([(i, "hot" if i % 10 < 8 else f"k{i % 7}") for i in range(4000)], "id long, key string")
+    lookup = spark.createDataFrame(
+        [(k, r, w) for k, w in [("hot", 3200), ("k0", 100), ("k3", 100)] for r in (1, 2, 3)],
+        "lk string, r int, weight long")
+    got = feat.salted_join(big, lookup, [("key", "lk")], "weight", 4000)
+    expected = big.join(lookup, big.key == lookup.lk).select("id", "key", "r", "weight")
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
