@@ -50,12 +50,15 @@ def read_total(counts: DataFrame) -> int:
     return int(total_tokens(counts).first()[0])
 
 
-def salted_join(big: DataFrame, lookup: DataFrame, on: list[tuple[str, str]], weight: str, total: int) -> DataFrame:
-    """Inner equi-join of ``big`` with a small-per-key ``lookup``, salting hot keys.
+def salted_join(big: DataFrame, lookup: DataFrame, on: list[tuple[str, str]], weight: str, total: int,
+                how: str = "inner") -> DataFrame:
+    """Equi-join (inner or left) of ``big`` with a small-per-key ``lookup``, salting hot keys.
 
     ``weight`` is a lookup column that bounds how many ``big`` rows share the
     key (an n-gram count bounds the rows of the longer n-grams containing it),
-    the same on every lookup row of a key; ``total`` bounds their sum.
+    the same on every lookup row of a key; ``total`` bounds their sum.  Each
+    ``big`` row meets the copies of exactly one salt, so a left join keeps its
+    meaning.
     """
     spark = big.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -73,7 +76,7 @@ def salted_join(big: DataFrame, lookup: DataFrame, on: list[tuple[str, str]], we
         return cond
 
     if total <= 0 or not hot_rows.where(F.col("__salts") > 1).take(1):
-        plain = big.join(lookup, matches(on), "inner")
+        plain = big.join(lookup, matches(on), how)
         return plain.select(*big.columns, *[c for c in lookup.columns if c not in lkeys])
     hot = F.broadcast(hot_rows)
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
@@ -84,7 +87,7 @@ def salted_join(big: DataFrame, lookup: DataFrame, on: list[tuple[str, str]], we
     copies = F.when(F.col("__salts").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("__salts") - 1))
     salted = (lookup.join(hot, matches([(k, "__h_" + k) for k in lkeys]), "left")
               .select(*lookup.columns, F.explode(copies).alias("__salt_r")))
-    joined = tagged.join(salted, matches(on + [("__salt", "__salt_r")]), "inner")
+    joined = tagged.join(salted, matches(on + [("__salt", "__salt_r")]), how)
     return joined.select(*big.columns, *[c for c in lookup.columns if c not in lkeys])
 
 

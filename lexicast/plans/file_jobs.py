@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from lexicast.functions import parsing
 from lexicast.operators import features as feat
+from lexicast.operators.features import salted_join
 from lexicast.operators import ngrams
 from lexicast.operators.ranking import rank_within_groups, score_order
-from lexicast.plans import prediction
+from lexicast.plans import corpus_jobs, prediction
+from lexicast.plans.staged import shard_counts, upsert_shards
 from lexicast.sources import tsv
 from lexicast.sources.tables import fresh_dir, read_table, spread
 
@@ -101,22 +103,27 @@ def count_shard_total_check(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 
 def count_table_gaps(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    """Trigram keys lacking a w2, w3, (w1 w2) or (w2 w3) count, flag per missing key."""
+    """Trigram keys lacking a w2, w3, (w1 w2) or (w2 w3) count, flag per missing key.
+
+    Each flag is a left lookup; a word or pair count bounds how many trigram
+    keys contain it, so frequent keys are salted (see ``salted_join``).
+    """
     merged = feat.reusable(merged_counts(spark, dataset_dir))
     tri = ngrams.select_order(merged, 3).select("w1", "w2", "w3")
-    uni = ngrams.select_order(merged, 1).select(F.col("w1").alias("u"), F.lit(True).alias("has_u"))
-    bi = ngrams.select_order(merged, 2).select(F.col("w1").alias("b1"), F.col("w2").alias("b2"),
-                                               F.lit(True).alias("has_b"))
+    uni = ngrams.select_order(merged, 1).select(F.col("w1").alias("u"), F.col("cnt").alias("uc"))
+    bi = ngrams.select_order(merged, 2).select(F.col("w1").alias("b1"), F.col("w2").alias("b2"), F.col("cnt").alias("bc"))
+    uni_total = uni.agg(F.coalesce(F.sum("uc"), F.lit(0))).first()[0]
+    bi_total = bi.agg(F.coalesce(F.sum("bc"), F.lit(0))).first()[0]
     has_total = merged.where(F.col("n") == 0).limit(1).count() > 0
 
-    def flag(df: DataFrame, right: DataFrame, cond, has: str, name: str) -> DataFrame:
-        j = df.join(right, cond(df, right), "left")
-        return j.select(*df.columns, F.col(has).isNull().alias(name))
+    def flag(df: DataFrame, lookup: DataFrame, on, weight: str, total: int, name: str) -> DataFrame:
+        j = salted_join(df, lookup, on, weight, total, how="left")
+        return j.select(*df.columns, F.col(weight).isNull().alias(name))
 
-    t = flag(tri, uni, lambda a, b: a["w2"] == b["u"], "has_u", "missing_w2")
-    t = flag(t, uni, lambda a, b: a["w3"] == b["u"], "has_u", "missing_w3")
-    t = flag(t, bi, lambda a, b: (a["w1"] == b["b1"]) & (a["w2"] == b["b2"]), "has_b", "missing_w1w2")
-    t = flag(t, bi, lambda a, b: (a["w2"] == b["b1"]) & (a["w3"] == b["b2"]), "has_b", "missing_w2w3")
+    t = flag(tri, uni, [("w2", "u")], "uc", uni_total, "missing_w2")
+    t = flag(t, uni, [("w3", "u")], "uc", uni_total, "missing_w3")
+    t = flag(t, bi, [("w1", "b1"), ("w2", "b2")], "bc", bi_total, "missing_w1w2")
+    t = flag(t, bi, [("w2", "b1"), ("w3", "b2")], "bc", bi_total, "missing_w2w3")
     gaps = t.where(F.col("missing_w2") | F.col("missing_w3") | F.col("missing_w1w2") | F.col("missing_w2w3"))
     return gaps.withColumn("no_total", F.lit(not has_total))
 
@@ -198,16 +205,12 @@ def validate_model_lines(lines: DataFrame) -> DataFrame:
 
 def upsert_shard_counts(spark: SparkSession, dataset_dir: str, table_dir: str | None = None) -> DataFrame:
     """Cumulative count table after applying every count shard exactly once."""
-    from lexicast.plans.staged import shard_counts, upsert_shards
-
     shards = shard_counts(count_rows(spark, dataset_dir))
     return upsert_shards(spark, table_dir or fresh_dir(spark, "count-table"), shards)
 
 
 def write_tsv_round_trip(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Corpus counts written as ``ngram<TAB>count`` files into a fresh folder and read back."""
-    from lexicast.plans import corpus_jobs
-
     path = fresh_dir(spark, "counts-tsv")
     tsv.write_lines(tsv.count_lines(corpus_jobs.counts(spark, dataset_dir)), path)
     return tsv.read_counts_tsv(spark, path).drop("path")

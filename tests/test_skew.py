@@ -51,3 +51,12 @@ def test_salted_join_with_several_lookup_rows_per_key(spark):
     expected = big.join(lookup, big.key == lookup.lk).select("id", "key", "r", "weight")
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_salted_left_join_keeps_unmatched_rows(spark):
+    big = spark.createDataFrame([(i, "hot" if i % 10 < 8 else f"k{i % 7}") for i in range(4000)], "id long, key string")
+    lookup = spark.createDataFrame([("hot", 3200), ("k0", 100)], "lk string, weight long")
+    got = feat.salted_join(big, lookup, [("key", "lk")], "weight", 4000, how="left")
+    expected = big.join(lookup, big.key == lookup.lk, "left").select("id", "key", "weight")
+    assert got.count() == 4000
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
