@@ -50,15 +50,21 @@ def read_total(counts: DataFrame) -> int:
     return int(total_tokens(counts).first()[0])
 
 
+def needs_salt(lookup: DataFrame, weight: str, total: int) -> bool:
+    """True when some key's share of ``total`` calls for more than one salt."""
+    parts = int(lookup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return total > 0 and bool(lookup.where(F.col(weight) * F.lit(parts) > F.lit(total)).take(1))
+
+
 def salted_join(big: DataFrame, lookup: DataFrame, on: list[tuple[str, str]], weight: str, total: int,
-                how: str = "inner") -> DataFrame:
+                how: str = "inner", salt: bool | None = None) -> DataFrame:
     """Equi-join (inner or left) of ``big`` with a small-per-key ``lookup``, salting hot keys.
 
     ``weight`` is a lookup column that bounds how many ``big`` rows share the
     key (an n-gram count bounds the rows of the longer n-grams containing it),
     the same on every lookup row of a key; ``total`` bounds their sum.  Each
     ``big`` row meets the copies of exactly one salt, so a left join keeps its
-    meaning.
+    meaning.  ``salt`` may pass a known ``needs_salt`` answer to skip the check.
     """
     spark = big.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -75,7 +81,9 @@ def salted_join(big: DataFrame, lookup: DataFrame, on: list[tuple[str, str]], we
             cond = term if cond is None else cond & term
         return cond
 
-    if total <= 0 or not hot_rows.where(F.col("__salts") > 1).take(1):
+    if salt is None:
+        salt = needs_salt(lookup, weight, total)
+    if not salt:
         plain = big.join(lookup, matches(on), how)
         return plain.select(*big.columns, *[c for c in lookup.columns if c not in lkeys])
     hot = F.broadcast(hot_rows)
@@ -106,17 +114,17 @@ def _renamed(pairs: DataFrame, prefix: str) -> DataFrame:
     return pairs.select(*[F.col(c).alias(prefix + c) for c in pairs.columns])
 
 
-def attach_numerators(trigrams: DataFrame, pairs: DataFrame, total: int) -> DataFrame:
+def attach_numerators(trigrams: DataFrame, pairs: DataFrame, total: int, salt: bool | None = None) -> DataFrame:
     """Add n1 = count(w3), n2 = count(w2 w3); drops trigrams whose lookup is missing."""
     p = _renamed(pairs, "n_")
-    j = salted_join(trigrams, p, [("w2", "n_px"), ("w3", "n_py")], "n_pc", total)
+    j = salted_join(trigrams, p, [("w2", "n_px"), ("w3", "n_py")], "n_pc", total, salt=salt)
     return j.withColumnRenamed("n_yc", "n1").withColumnRenamed("n_pc", "n2")
 
 
-def attach_denominators(trigrams: DataFrame, pairs: DataFrame, total: int) -> DataFrame:
+def attach_denominators(trigrams: DataFrame, pairs: DataFrame, total: int, salt: bool | None = None) -> DataFrame:
     """Add c1 = count(w2), c2 = count(w1 w2) and c0; drops trigrams whose lookup is missing."""
     p = _renamed(pairs, "d_")
-    j = salted_join(trigrams, p, [("w1", "d_px"), ("w2", "d_py")], "d_pc", total)
+    j = salted_join(trigrams, p, [("w1", "d_px"), ("w2", "d_py")], "d_pc", total, salt=salt)
     return (j.withColumnRenamed("d_yc", "c1").withColumnRenamed("d_pc", "c2")
             .withColumn("c0", F.lit(total).cast("bigint")))
 
@@ -148,8 +156,9 @@ def trigram_features(counts: DataFrame) -> DataFrame:
     counts = reusable(counts)
     total = read_total(counts)
     pairs = pair_table(counts, total)
+    salt = needs_salt(bigram_counts(counts), "cnt", total)  # both lookups are keyed by a bigram
     tri = trigram_counts(counts).withColumnRenamed("cnt", "n3")
-    j = attach_denominators(attach_numerators(tri, pairs, total), pairs, total)
+    j = attach_denominators(attach_numerators(tri, pairs, total, salt), pairs, total, salt)
     return j.select("w1", "w2", "w3", *FEATURES)
 
 

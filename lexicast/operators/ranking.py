@@ -38,17 +38,21 @@ _RUN = "__run"
 
 def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                        rank_col: str = "rank", num_partitions: int | None = None,
-                       group_sizes: DataFrame | None = None) -> DataFrame:
+                       group_sizes: DataFrame | None = None, total_rows: int | None = None) -> DataFrame:
     """Add ``rank_col``: the 1-based position of each row within its ``keys`` group by ``order``.
 
     Fully equal rows get consecutive ranks in an unspecified order.
-    ``group_sizes`` (``keys`` plus ``size``) may be given when a cheaper
-    source knows the group sizes; otherwise they are counted from ``df``.
+    ``group_sizes`` (``keys`` plus ``size``) and ``total_rows`` may be given
+    when a cheaper source knows them; otherwise they are counted from ``df``.
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sizes = group_sizes if group_sizes is not None else df.groupBy(*keys).agg(F.count(F.lit(1)).alias("size"))
-    total = sizes.agg(F.sum("size")).first()[0] or 0
+    if group_sizes is not None:
+        sizes = group_sizes
+        total = total_rows if total_rows is not None else (sizes.agg(F.sum("size")).first()[0] or 0)
+    else:
+        sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("size"))
+        total = df.count()
     # Groups holding at least 1/parts of all rows: at most ``parts`` of them.
     large = sizes.where(F.col("size") * F.lit(parts) >= F.lit(total)).select(*keys).limit(parts + 1).collect()
     window = Window.partitionBy(*keys).orderBy(*order)
@@ -100,9 +104,11 @@ def score_order(score: str = "p", tie: str = "w3") -> list[Column]:
     return [F.col(score).desc_nulls_last(), F.col(tie).asc()]
 
 
-def rank_contexts(model: DataFrame, rank_col: str = "rank", context_sizes: DataFrame | None = None) -> DataFrame:
+def rank_contexts(model: DataFrame, rank_col: str = "rank", context_sizes: DataFrame | None = None,
+                  total_rows: int | None = None) -> DataFrame:
     """Rank every trigram within its (w1, w2) context by score, then w3."""
-    return rank_within_groups(model, ["w1", "w2"], score_order(), rank_col, group_sizes=context_sizes)
+    return rank_within_groups(model, ["w1", "w2"], score_order(), rank_col, group_sizes=context_sizes,
+                              total_rows=total_rows)
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], score: str, tie: str) -> DataFrame:

@@ -33,8 +33,9 @@ def model_from_counts(counts: DataFrame) -> DataFrame:
     """
     counts = reusable(counts)
     scored = scored_trigrams(counts).select("w1", "w2", "w3", "p")
-    sizes = counts.where(F.col("n") == 3).groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("size"))
-    return rank_contexts(scored, context_sizes=sizes).select(*MODEL_COLUMNS)
+    trigrams = counts.where(F.col("n") == 3)
+    sizes = trigrams.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("size"))
+    return rank_contexts(scored, context_sizes=sizes, total_rows=trigrams.count()).select(*MODEL_COLUMNS)
 
 
 def build_prediction_table(records: DataFrame, text_col: str, profile: TextProfile,
