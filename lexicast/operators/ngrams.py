@@ -3,9 +3,10 @@
 Counts live in one mixed-order table ``(n, w1, w2, w3, cnt)``: n is 1-3 for
 n-grams (unused word columns NULL) and 0 for the single row holding the number
 of kept tokens.  All orders and the total come out of one scan and one shuffle:
-every kept token position emits up to four keys, and a partial (map-side)
-aggregate collapses repeated keys before the exchange, so a very frequent word
-or context never ships more than one row per map task.
+every kept token position emits up to three n-gram keys and each record one
+total row, and a partial (map-side) aggregate collapses repeated keys before
+the exchange, so a very frequent word or context never ships more than one row
+per map task.
 
 N-grams are formed after filtering (so they bridge dropped tokens) and never
 cross records.
@@ -15,18 +16,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lexicast.functions.text import kept_tokens, raw_tokens, script_tokens
 from lexicast.profiles import TextProfile
 
-COUNT_SCHEMA = T.StructType([
-    T.StructField("n", T.IntegerType(), False),
-    T.StructField("w1", T.StringType(), True),
-    T.StructField("w2", T.StringType(), True),
-    T.StructField("w3", T.StringType(), True),
-    T.StructField("cnt", T.LongType(), False),
-])
 KEY = ["n", "w1", "w2", "w3"]
 
 
@@ -166,11 +159,6 @@ def merge_counts(*tables: DataFrame) -> DataFrame:
     return union.groupBy(*KEY).agg(F.sum("cnt").cast("bigint").alias("cnt"))
 
 
-def ngram_key(counts: DataFrame) -> Column:
-    """The words of an n-gram joined by single spaces (empty for the total)."""
-    return F.concat_ws(" ", "w1", "w2", "w3")
-
-
 def index_by_last_word(counts: DataFrame) -> DataFrame:
     """Key each n-gram by its words in reverse order: what precedes each word."""
     c = counts.where(F.col("n") >= 1)

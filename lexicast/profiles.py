@@ -33,9 +33,6 @@ class TextProfile:
     # Set when the stop list is too large to inline; filtered with a join.
     stop_table: DataFrame | None = field(default=None, compare=False)
 
-    def with_stop_words(self, words) -> "TextProfile":
-        return TextProfile(self.token_class, tuple(words), None)
-
 
 def hebrew_stop_words() -> tuple[str, ...]:
     """The 150-entry Hebrew stop list shipped with the package."""
