@@ -25,6 +25,9 @@ shuffle join.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,13 +41,30 @@ HOT_FRACTION = 1 << 12
 FEATURES = ["n1", "n2", "n3", "c0", "c1", "c2"]
 
 
+_HELD: ContextVar[list | None] = ContextVar("lexicast_held_caches", default=None)
+
+
 def reusable(df: DataFrame) -> DataFrame:
     """Keep a table that several branches read (memory, spilling to disk)."""
     if df.storageLevel == StorageLevel.NONE:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        held = _HELD.get()
+        if held is not None:
+            held.append(df)
     return df
 
 
+@contextmanager
+def held_caches():
+    """Collect the tables persisted by ``reusable`` inside the block, for the caller to release."""
+    held: list = []
+    token = _HELD.set(held)
+    try:
+        yield held
+    finally:
+        _HELD.reset(token)
+
+
 def read_total(counts: DataFrame) -> int:
     """C0 of a mixed-order count table (a single number read on the driver)."""
     return int(total_tokens(counts).first()[0])

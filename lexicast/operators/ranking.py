@@ -28,10 +28,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexicast.operators.features import reusable
+
 _PART = "__part"
 _RUN = "__run"
 
@@ -59,8 +60,7 @@ def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
     if not large or total == 0:
         return df.withColumn(rank_col, F.row_number().over(window))
     big = F.broadcast(spark.createDataFrame([tuple(r) for r in large], sizes.select(*keys).schema))
-    if df.storageLevel == StorageLevel.NONE:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)  # read by both branches
+    df = reusable(df)  # read by both branches
     small_part = df.join(big, list(keys), "left_anti").withColumn(rank_col, F.row_number().over(window))
     big_part = rank_large_groups(df.join(big, list(keys), "left_semi"), keys, order, rank_col, parts)
     return small_part.unionByName(big_part.select(*small_part.columns))
@@ -75,8 +75,7 @@ def rank_large_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     ordered = df.repartitionByRange(parts, *sort_key).withColumn(_PART, F.spark_partition_id())
     local_window = Window.partitionBy(_PART, *keys).orderBy(*order)
     # Read by the summary and by the final projection: keep it once.
-    local = ordered.withColumn(_RUN, F.row_number().over(local_window).cast("bigint")).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    local = reusable(ordered.withColumn(_RUN, F.row_number().over(local_window).cast("bigint")))
 
     key_struct = F.struct(*[F.col(k) for k in keys])
     summary = local.groupBy(_PART).agg(

@@ -9,8 +9,9 @@ it left off.  Sinks are exactly-once:
   committed and is skipped, so nothing is written twice.
 
 The running n-gram counts are the streaming aggregation's own state (kept in
-the checkpoint); each batch's updated keys are appended as a unit, and the
-current table is "latest value per key" over the units.
+the checkpoint); each batch's updated keys are appended as a unit, periodic
+snapshots compact them, and the current table is "latest value per key" over
+the latest snapshot and the units after it.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lexicast.functions.parsing import corpus_record_fields
+from lexicast.operators.features import held_caches
 from lexicast.operators.ngrams import KEY, ngram_occurrences, with_tokens
 from lexicast.plans import prediction
 from lexicast.profiles import TextProfile
@@ -52,17 +54,29 @@ def read_stream(spark: SparkSession, folder: str, schema, glob: str | None = Non
 # ------------------------------------------------------------- n-gram counts
 
 
+def _snapshots(table_dir: str) -> str:
+    return f"{table_dir}-snapshots"
+
+
 def count_stream(spark: SparkSession, lines: DataFrame, text_col: str, profile: TextProfile,
-                 table_dir: str, checkpoint: str, on_batch=None, wait: bool = True) -> StreamingQuery:
+                 table_dir: str, checkpoint: str, on_batch=None, wait: bool = True,
+                 compact_every: int = 20) -> StreamingQuery:
     """Keep the n-gram count table of a line stream current (update mode).
 
-    ``on_batch(spark, batch_id)`` runs after a batch's unit is committed.
+    Each batch appends a unit with the keys it changed and their new totals.
+    Every ``compact_every`` batches a snapshot of the whole table is committed,
+    so reading the table never merges more than ``compact_every`` units on top
+    of one snapshot.  ``on_batch(spark, batch_id)`` runs after a batch's unit
+    (and snapshot) is committed.
     """
     occ = ngram_occurrences(with_tokens(lines.select(text_col), text_col, profile), with_total=True)
     running = occ.groupBy(*KEY).agg(F.sum("w").alias("cnt"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         committed.write_once(spark, table_dir, _unit(batch_id), batch.select(*KEY, "cnt"))
+        if (batch_id + 1) % compact_every == 0:
+            committed.write_once(spark, _snapshots(table_dir), _unit(batch_id),
+                                 current_counts(spark, table_dir, upto=batch_id))
         if on_batch is not None:
             on_batch(spark, batch_id)
 
@@ -72,18 +86,25 @@ def count_stream(spark: SparkSession, lines: DataFrame, text_col: str, profile:
 
 
 def current_counts(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
-    """The count table: for each key its latest value over committed batch units (n = 0 present)."""
-    units = committed.committed_units(spark, table_dir)
-    if upto is not None:
-        units = {u: p for u, p in units.items() if int(u[1:]) <= upto}
-    seed = spark.createDataFrame([(0, None, None, None, 0, -1)],
-                                 "n int, w1 string, w2 string, w3 string, cnt bigint, batch bigint")
-    if not units:
-        return seed.drop("batch")
-    rows = spark.read.parquet(*units.values()).withColumn(
-        "batch", F.regexp_extract(F.col("_metadata.file_path"), "/b([0-9]{12})/", 1).cast("bigint"))
-    latest = rows.select(*KEY, "cnt", "batch").unionByName(seed).groupBy(*KEY).agg(
-        F.max_by("cnt", "batch").alias("cnt"))
+    """The count table: the latest snapshot, then each key's latest value in later units (n = 0 present)."""
+    limit = upto if upto is not None else float("inf")
+    snaps = {int(u[1:]): p for u, p in committed.committed_units(spark, _snapshots(table_dir)).items()
+             if int(u[1:]) <= limit}
+    base = max(snaps) if snaps else -1
+    units = {int(u[1:]): p for u, p in committed.committed_units(spark, table_dir).items()
+             if base < int(u[1:]) <= limit}
+    parts = [spark.createDataFrame([(0, None, None, None, 0, -2)],
+                                   "n int, w1 string, w2 string, w3 string, cnt bigint, batch bigint")]
+    if snaps:
+        parts.append(spark.read.parquet(snaps[base]).select(*KEY, "cnt", F.lit(base).cast("bigint").alias("batch")))
+    if units:
+        rows = spark.read.parquet(*units.values()).withColumn(
+            "batch", F.regexp_extract(F.col("_metadata.file_path"), "/b([0-9]{12})/", 1).cast("bigint"))
+        parts.append(rows.select(*KEY, "cnt", "batch"))
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.unionByName(part)
+    latest = merged.groupBy(*KEY).agg(F.max_by("cnt", "batch").alias("cnt"))
     return latest.select(*KEY, F.col("cnt").cast("bigint"))
 
 
@@ -95,9 +116,11 @@ def prediction_stream(spark: SparkSession, lines: DataFrame, text_col: str, prof
 
     def publish(s: SparkSession, batch_id: int) -> None:
         if committed.committed_attempt(s, model_dir, _unit(batch_id)) is None:
-            model = prediction.model_from_counts(current_counts(s, table_dir, upto=batch_id))
-            committed.write_once(s, model_dir, _unit(batch_id), model)
-            s.catalog.clearCache()
+            with held_caches() as held:
+                model = prediction.model_from_counts(current_counts(s, table_dir, upto=batch_id))
+                committed.write_once(s, model_dir, _unit(batch_id), model)
+            for df in held:
+                df.unpersist()
 
     return count_stream(spark, lines, text_col, profile, table_dir, checkpoint, on_batch=publish, wait=wait)
 

@@ -96,3 +96,16 @@ def test_quarantine_diverts_late_lines(spark, scratch):
     ns.quarantine_stream(spark, ns.read_stream(spark, src, schema), out, f"{scratch}/cp")
     late = [r.file_name for r in ns.quarantined_lines(spark, out).collect()]
     assert late == ["f2"]
+
+
+def test_stream_counts_with_snapshots_equal_batch_counts(spark, scratch):
+    src = f"{scratch}/src"
+    write_stream_files(src, LINES, 1, "line")  # one line per file: many batches
+    state = f"{scratch}/state"
+    ns.count_stream(spark, ns.read_stream(spark, src, "line string"), "line", PROFILE, f"{state}/t", f"{state}/cp",
+                    compact_every=3)
+    assert committed.committed_units(spark, f"{state}/t-snapshots")
+    got = ns.current_counts(spark, f"{state}/t")
+    lines = spark.createDataFrame([(t,) for t in LINES], "line string")
+    expected = corpus_counts(lines, "line", PROFILE)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
