@@ -46,7 +46,7 @@ def test_fused_regex_equals_split_strip_filter(spark, texts):
         assert all(r.f == r.s for r in rows), (token_class, [(t, r.f, r.s) for t, r in zip(texts, rows) if r.f != r.s])
 
 
-def test_raw_tokens_reference_split(spark):
+def test_raw_tokens_match_python_split(spark):
     import re
 
     texts = ["  a\t\tb \x01c\x01\r\nd\x0be ", "", "x\x00", "  y"]
