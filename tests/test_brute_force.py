@@ -152,3 +152,16 @@ def test_sampled_table_is_the_model_of_its_sample(spark, small):
     got = corpus_jobs.sampled_prediction_table(spark, folder)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     assert 0 < got.count() < corpus_jobs.build_prediction_table(spark, folder).count()
+
+
+def test_resumed_staged_build_equals_one_shot_build(spark, small, scratch):
+    from lexicast.plans import staged
+
+    folder, _ = small
+    records, profile = corpus_jobs.corpus(spark, folder)
+    run = f"{scratch}/staged"
+    with pytest.raises(staged.StageLimit):
+        staged.staged_prediction_build(spark, records, "text", profile, run, stop_after="denominators")
+    resumed = corpus_jobs.resume_prediction_build(spark, folder, run_dir=run)
+    direct = corpus_jobs.build_prediction_table(spark, folder)
+    assert resumed.exceptAll(direct).count() == 0 and direct.exceptAll(resumed).count() == 0
