@@ -31,7 +31,8 @@ def plain_features(counts):
     return t.select("w1", "w2", "w3", "n1", "n2", "n3", F.lit(total).cast("bigint").alias("c0"), "c1", "c2")
 
 
-def test_salted_lookups_equal_plain_joins(spark):
+def test_salted_lookups_equal_plain_joins(spark, monkeypatch):
+    monkeypatch.setattr(feat, "BROADCAST_MAX_ROWS", 0)  # force the shuffle (salted) path
     counts = corpus_counts(skewed_corpus(spark), "text", TextProfile("[a-z]")).persist()
     total = feat.read_total(counts)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -60,3 +61,10 @@ def test_salted_left_join_keeps_unmatched_rows(spark):
     expected = big.join(lookup, big.key == lookup.lk, "left").select("id", "key", "weight")
     assert got.count() == 4000
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_broadcast_lookups_equal_plain_joins(spark):
+    counts = corpus_counts(skewed_corpus(spark, seed=4), "text", TextProfile("[a-z]")).persist()
+    got = feat.trigram_features(counts)
+    expected = plain_features(counts)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
