@@ -27,8 +27,6 @@ from lexicast.llm.components import connected_components
 from lexicast.llm.word_sets import shingle_set
 from lexicast.sources.tables import fresh_dir, read_table
 
-#: Sets from this size on are searched by a share of their shingles, chosen by hash.
-LONG_SET = 512
 #: Shingles in one part of a block; a task holds two parts.
 PART_SHINGLES = 1 << 20
 
@@ -104,26 +102,39 @@ class PrefixTree:
         node.ends.append(me)
 
 
-def _sets(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """(doc_id, n, signature, ways): set size, digest, and the shingles to search by.
+def search_levels(n: int, percent: int) -> list[tuple[int, int]]:
+    """(level, prefix length) pairs by which a set of ``n`` shingles is searched.
 
-    Short sets are searched by all their shingles.  Of long ones a share chosen by
-    hash is enough, as it holds more shingles than two linked sets may differ in.
-    Sizes near the border are searched in both ways, so two sets that link always
-    have one in common; the lowest bit of a token tells the way.  ``spare`` is the
-    prefix length less the number of tokens.
+    On level k, only shingles among the lowest 1 / 2^k of all hashes count, so long
+    sets are searched by about as many shingles as short ones.  A set that may link
+    to smaller ones of a lower level is searched there too: two sets that link always
+    share a level.  A linked set lacks at most (100 - percent) % of the shingles; on
+    level 0 the prefix is one longer than that.  On others the lacking ones are spread
+    by hash, and the prefix leaves room for six standard deviations and six more.
     """
-    share = np.uint64(min(1.0, 2.2 * (100 - percent) / 100) * (2 ** 64 - 2 ** 12))
+    few = 20 + 4 * (100 - percent)
+    level, least = (max(0, (size // few).bit_length() - 1) for size in (n, -(-n * percent // 100)))
+    lacking, out = n * (100 - percent) // 100, []
+    for k in range(least, level + 1):
+        mean = lacking / 2 ** k
+        out.append((k, 1 + (min(lacking, int(mean + 6 * mean ** 0.5 + 6)) if k else lacking)))
+    return out
+
 
+def _sets(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """(doc_id, n, signature, ways): set size, digest, and the shingles to search by, per level.
+
+    The lowest six bits of a token tell its level.  ``spare`` is the prefix length
+    less the number of tokens.
+    """
     def of(doc_id: int | None, text: str | None) -> dict:
         shingles = shingle_set(text, words)
-        n = len(shingles)
-        ways = [shingles & ~np.uint64(1)] if n * percent < LONG_SET * 100 else []
-        if n >= LONG_SET:
-            ways.append(shingles[shingles < share] | np.uint64(1))
-        prefix = n * (100 - percent) // 100 + 1
-        return {"doc_id": doc_id, "n": n, "signature": hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if n else None,
-                "ways": [{"spare": prefix - len(w), "tokens": w.view(np.int64)} for w in ways if n]}
+        n, ways = len(shingles), []
+        for level, prefix in search_levels(n, percent) if n else []:
+            low = shingles[:np.searchsorted(shingles, np.uint64(2 ** 64 >> level))] if level else shingles
+            ways.append({"spare": prefix - len(low), "tokens": (low & ~np.uint64(63) | np.uint64(level)).view(np.int64)})
+        digest = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if n else None
+        return {"doc_id": doc_id, "n": n, "signature": digest, "ways": ways}
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("signature", pa.binary()),
@@ -142,7 +153,7 @@ def _blocks(sets: DataFrame, firsts: DataFrame) -> DataFrame:
     tokens = (sets.select("doc_id", "n", F.explode("ways").alias("way"))
               .select("doc_id", "n", "way.spare", F.explode("way.tokens").alias("token")))
     shared = tokens.groupBy("token").agg(F.count("*").alias("documents"), F.min("doc_id").alias("block")).where("documents > 1")
-    ranked = (tokens.join(shared, "token").groupBy("doc_id", "n", "spare", (F.col("token") % 2 == 0).alias("way"))
+    ranked = (tokens.join(shared, "token").groupBy("doc_id", "n", "spare", F.col("token").bitwiseAND(63).alias("level"))
               .agg(F.array_sort(F.collect_list(F.struct("documents", "token", "block"))).alias("shared")))
     length = F.greatest(F.lit(0), F.col("spare") + F.size("shared"))
     visits = (ranked.select("doc_id", "n", F.explode(F.array_distinct(F.slice("shared", F.lit(1), length)["block"])).alias("block"))
