@@ -25,41 +25,41 @@ UNITS = ("mm|cm|km|m|mg|g|kg|t|ml|l|s|sec|seconds?|min|minutes?|h|hours?|days?|w
          "|feet|inches|liters?|litres?|grams?|kilograms?|pounds?|dollars?|euros?|cents?|percent|degrees?|%|€|\\$|°C|°F")
 
 
-def _spaced(text: Column) -> Column:
-    """The text with a number and its unit apart, and without punctuation at the ends of words."""
-    apart = F.regexp_replace(text, r"(?<=\d)(?=[\p{L}%€$°])|(?<=[€$])(?=\d)", " ")
-    return F.trim(F.regexp_replace(apart, r"[\s.,;:!?()\"' ]*\s[\s.,;:!?()\"' ]*|[.,;:!?()\"']+$|^[.,;:!?()\"']+", " "))
+def _words(text: Column) -> Column:
+    """The words of a text without punctuation, a number and its unit apart."""
+    apart = F.when(text.rlike(r"\d"), F.regexp_replace(text, r"(?<=\d)(?=[\p{L}%€$°])|(?<=[€$])(?=\d)", " ")).otherwise(text)
+    return F.array_remove(F.split(F.translate(apart, "\n\t\r.,;:!?()\"'", "   "), " "), "")
 
 
-def _with_placeholders(text: Column) -> Column:
-    """Names, numbers and units as placeholders; the number of words stays the same.
+def _named(text: Column) -> Column:
+    """The text in lower case with names replaced: capitalised words after a word that does not end a sentence."""
+    return F.lower(F.regexp_replace(text, r" (?<=[\p{Ll}\p{N},] )\p{Lu}[\p{L}\p{M}]*", " <name>"))
 
-    A name is a capitalised word after a word that does not end a sentence.
-    """
-    named = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},] )\p{Lu}[\p{L}\p{M}]*", "<name>")
-    number = F.regexp_replace(_spaced(named), r"(?<![^ ])[+-]?\d[\d.,:/]*(?![^ ])", "<number>")
-    return F.lower(F.regexp_replace(number, rf"(?<=<number> )(?:{UNITS})(?![^ ])", "<unit>"))
+
+def _typed(words: Column) -> Column:
+    """The words with numbers, and units after a number, replaced."""
+    number = r"^[+-]?\d[\d/-]*$"
+    return F.transform(words, lambda w, i: F.when(w.rlike(number), "<number>").when(
+        (i > 0) & w.rlike(rf"^(?:{UNITS})$") & F.get(words, i - 1).rlike(number), "<unit>").otherwise(w))
 
 
 def template_windows(table: DataFrame, key: str) -> DataFrame:
     """(key, position, window, values): the hash of every window of eight template words.
 
     ``values`` has the original word behind each placeholder and null for other
-    words; it is null for windows without placeholders.
-    Null texts and texts of fewer than eight words have no windows.
+    words; it is null for texts without placeholders.  Null texts and texts of fewer
+    than eight words have no windows.
     """
-    words = table.select(F.col(key), F.split(_with_placeholders(F.col("text")), " ").alias("template"), "text")
-    words = words.where(F.size("template") >= WINDOW).select(
-        key, "template", F.when(F.exists("template", lambda w: w.startswith("<")), F.split(_spaced(F.col("text")), " ")).alias("raw"))
-
-    def window(at: Column) -> Column:
-        part = F.slice("template", at, WINDOW)
-        values = F.when(F.col("raw").isNotNull() & F.exists(part, lambda w: w.startswith("<")),
-                        F.zip_with(part, F.slice("raw", at, WINDOW), lambda t, word: F.when(t.startswith("<"), word)))
-        return F.struct(F.xxhash64(part).alias("window"), values.alias("values"))
-
-    places = F.transform(F.sequence(F.lit(1), F.size("template") - WINDOW + 1), window)
-    return words.select(key, F.posexplode(places).alias("position", "place")).select(key, "position", "place.window", "place.values")
+    words = table.select(F.col(key), _words(_named(F.col("text"))).alias("named"), "text")
+    words = words.select(key, F.when(F.col("text").rlike(r"\d"), _typed(F.col("named"))).otherwise(F.col("named")).alias("template"), "text")
+    slots = F.zip_with("template", _words(F.col("text")), lambda t, word: F.when(t.startswith("<"), word))
+    words = words.select(key, "template", F.when(F.array_join("template", " ").contains("<"), slots).alias("slots"))
+    starts = F.when(F.size("template") >= WINDOW, F.sequence(F.lit(1), F.size("template") - WINDOW + 1))
+    places = F.transform(starts, lambda at: F.struct(
+        F.xxhash64(F.slice("template", at, WINDOW)).alias("window"), F.slice("slots", at, WINDOW).alias("values")))
+    # The outer form keeps Spark from working out all windows once more to see whether there are any.
+    return (words.select(key, F.posexplode_outer(places).alias("position", "place"))
+            .select(key, "position", "place.window", "place.values").where("window is not null"))
 
 
 def leaked_items(documents: DataFrame, benchmark: DataFrame, coverage: float = MIN_COVERAGE) -> DataFrame:
