@@ -76,18 +76,17 @@ def needs_salt(lookup: DataFrame, weight: str, total: int) -> bool:
     return total > 0 and bool(lookup.where(F.col(weight) * F.lit(parts) > F.lit(total)).take(1))
 
 
-# A lookup with at most this many rows is broadcast instead of shuffled.
-BROADCAST_MAX_ROWS = 1_000_000
+def counted_tokens(counts: DataFrame, total: int) -> int:
+    """Token occurrences to size salts by: the summed word counts, or ``total`` if larger.
 
-
-def small_enough_to_broadcast(lookup: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``lookup`` has at most ``max_rows`` rows (counted, never collected)."""
-    bound = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    return lookup.limit(bound + 1).count() <= bound
+    Saved counts may lack their total; the sum keeps the number of copies bounded.
+    """
+    summed = unigram_counts(counts).agg(F.sum("cnt")).first()[0]
+    return max(total, int(summed or 0))
 
 
 def salted_join(big: DataFrame, lookup: DataFrame, on: list[tuple[str, str]], weight: str, total: int,
-                how: str = "inner", salt: bool | None = None, broadcast_ok: bool = False) -> DataFrame:
+                how: str = "inner", salt: bool | None = None) -> DataFrame:
     """Equi-join (inner or left) of ``big`` with a small-per-key ``lookup``, salting hot keys.
 
     ``weight`` is a lookup column that bounds how many ``big`` rows share the
@@ -95,8 +94,6 @@ def salted_join(big: DataFrame, lookup: DataFrame, on: list[tuple[str, str]], we
     the same on every lookup row of a key; ``total`` bounds their sum.  Each
     ``big`` row meets the copies of exactly one salt, so a left join keeps its
     meaning.  ``salt`` may pass a known ``needs_salt`` answer to skip the check.
-    ``broadcast_ok`` says the caller checked that ``lookup`` is small enough to
-    broadcast; then ``big`` is not shuffled at all and hot keys cost nothing.
     """
     spark = big.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -113,9 +110,6 @@ def salted_join(big: DataFrame, lookup: DataFrame, on: list[tuple[str, str]], we
             cond = term if cond is None else cond & term
         return cond
 
-    if broadcast_ok:
-        joined = big.join(F.broadcast(lookup), matches(on), how)
-        return joined.select(*big.columns, *[c for c in lookup.columns if c not in lkeys])
     if salt is None:
         salt = needs_salt(lookup, weight, total)
     if not salt:
@@ -142,7 +136,7 @@ def pair_table(counts: DataFrame, total: int) -> DataFrame:
     bi = bigram_counts(counts).select(F.col("w1").alias("px"), F.col("w2").alias("py"), F.col("cnt").alias("pc"))
     uni = unigram_counts(counts).select(F.col("w1").alias("u"), F.col("cnt").alias("yc"))
     uni = reusable(uni)
-    joined = salted_join(bi, uni, [("py", "u")], "yc", total, broadcast_ok=small_enough_to_broadcast(uni))
+    joined = salted_join(bi, uni, [("py", "u")], "yc", total)
     return reusable(joined.select("px", "py", "pc", "yc"))
 
 
@@ -150,29 +144,25 @@ def _renamed(pairs: DataFrame, prefix: str) -> DataFrame:
     return pairs.select(*[F.col(c).alias(prefix + c) for c in pairs.columns])
 
 
-def attach_numerators(trigrams: DataFrame, pairs: DataFrame, total: int, salt: bool | None = None,
-                      broadcast_ok: bool = False) -> DataFrame:
+def attach_numerators(trigrams: DataFrame, pairs: DataFrame, total: int, salt: bool | None = None) -> DataFrame:
     """Add n1 = count(w3), n2 = count(w2 w3); drops trigrams whose lookup is missing."""
     p = _renamed(pairs, "n_")
-    j = salted_join(trigrams, p, [("w2", "n_px"), ("w3", "n_py")], "n_pc", total, salt=salt,
-                    broadcast_ok=broadcast_ok)
+    j = salted_join(trigrams, p, [("w2", "n_px"), ("w3", "n_py")], "n_pc", total, salt=salt)
     return j.withColumnRenamed("n_yc", "n1").withColumnRenamed("n_pc", "n2")
 
 
-def attach_denominators(trigrams: DataFrame, pairs: DataFrame, total: int, salt: bool | None = None,
-                        broadcast_ok: bool = False) -> DataFrame:
+def attach_denominators(trigrams: DataFrame, pairs: DataFrame, c0: int, total: int, salt: bool | None = None) -> DataFrame:
     """Add c1 = count(w2), c2 = count(w1 w2) and c0; drops trigrams whose lookup is missing."""
     p = _renamed(pairs, "d_")
-    j = salted_join(trigrams, p, [("w1", "d_px"), ("w2", "d_py")], "d_pc", total, salt=salt,
-                    broadcast_ok=broadcast_ok)
+    j = salted_join(trigrams, p, [("w1", "d_px"), ("w2", "d_py")], "d_pc", total, salt=salt)
     return (j.withColumnRenamed("d_yc", "c1").withColumnRenamed("d_pc", "c2")
-            .withColumn("c0", F.lit(total).cast("bigint")))
+            .withColumn("c0", F.lit(c0).cast("bigint")))
 
 
 def trigram_numerators(counts: DataFrame) -> DataFrame:
     """Each trigram with n1, n2, n3 (inner lookups: keys without counts are dropped)."""
     counts = reusable(counts)
-    total = read_total(counts)
+    total = counted_tokens(counts, read_total(counts))
     tri = trigram_counts(counts).withColumnRenamed("cnt", "n3")
     j = attach_numerators(tri, pair_table(counts, total), total)
     return j.select("w1", "w2", "w3", "n1", "n2", "n3")
@@ -181,9 +171,10 @@ def trigram_numerators(counts: DataFrame) -> DataFrame:
 def trigram_denominators(counts: DataFrame) -> DataFrame:
     """Each trigram with c0, c1, c2 (inner lookups: keys without counts are dropped)."""
     counts = reusable(counts)
-    total = read_total(counts)
+    c0 = read_total(counts)
+    total = counted_tokens(counts, c0)
     tri = trigram_counts(counts).select("w1", "w2", "w3")
-    j = attach_denominators(tri, pair_table(counts, total), total)
+    j = attach_denominators(tri, pair_table(counts, total), c0, total)
     return j.select("w1", "w2", "w3", "c0", "c1", "c2")
 
 
@@ -194,12 +185,12 @@ def trigram_features(counts: DataFrame) -> DataFrame:
     or written table.
     """
     counts = reusable(counts)
-    total = read_total(counts)
+    c0 = read_total(counts)
+    total = counted_tokens(counts, c0)
     pairs = pair_table(counts, total)
     salt = needs_salt(bigram_counts(counts), "cnt", total)  # both lookups are keyed by a bigram
-    small = small_enough_to_broadcast(pairs)
     tri = trigram_counts(counts).withColumnRenamed("cnt", "n3")
-    j = attach_denominators(attach_numerators(tri, pairs, total, salt, small), pairs, total, salt, small)
+    j = attach_denominators(attach_numerators(tri, pairs, total, salt), pairs, c0, total, salt)
     return j.select("w1", "w2", "w3", *FEATURES)
 
 

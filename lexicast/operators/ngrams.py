@@ -17,35 +17,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexicast.functions.text import kept_tokens, raw_tokens, script_tokens
+from lexicast.functions.text import kept_tokens, raw_tokens
 from lexicast.profiles import TextProfile
 
 KEY = ["n", "w1", "w2", "w3"]
 
 
 def with_tokens(records: DataFrame, text_col: str, profile: TextProfile, out: str = "tokens") -> DataFrame:
-    """Add the record's kept tokens as an array column ``out``.
-
-    With an inlined stop list this is a single projection.  A stop list too
-    large to inline is applied with an anti join on exploded tokens and each
-    record is rebuilt in token order (a record whose tokens are all stop words
-    disappears; it contributes nothing to any count).
-    """
-    text = F.col(text_col)
-    if profile.stop_table is None:
-        return records.withColumn(out, kept_tokens(text, profile.token_class, profile.stop_words))
-    # One pass: explode (keeping records without tokens), anti-join the stop
-    # table, and rebuild each record's token list in order from its own rows.
-    rid = "__record"
-    cols = records.columns
-    exploded = (records.withColumn(rid, F.monotonically_increasing_id())
-                .select(rid, *cols, F.posexplode_outer(script_tokens(text, profile.token_class)).alias("__pos", "__tok")))
-    kept = exploded.join(profile.stop_table, exploded["__tok"] == profile.stop_table["word"], "left_anti")
-    pieces = F.sort_array(F.collect_list(F.struct("__pos", "__tok")))
-    return (kept.groupBy(rid)
-            .agg(*[F.first(c).alias(c) for c in cols],
-                 F.transform(F.filter(pieces, lambda s: s["__tok"].isNotNull()), lambda s: s["__tok"]).alias(out))
-            .drop(rid))
+    """Add the record's kept tokens as an array column ``out``, in one projection."""
+    return records.withColumn(out, kept_tokens(F.col(text_col), profile.token_class, profile.stop_words))
 
 
 def _windows(tokens: Column) -> Column:

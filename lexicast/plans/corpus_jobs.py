@@ -21,6 +21,7 @@ from lexicast.operators.ranking import rank_within_groups, top_per_group
 from lexicast.plans import prediction
 from lexicast.profiles import HEBREW_LETTERS, TextProfile, profile_from_table
 from lexicast.plans.staged import staged_prediction_build
+from lexicast.sources import tsv
 from lexicast.sources.tables import fresh_dir, read_table, spread
 
 
@@ -36,9 +37,14 @@ def counts(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return corpus_counts(records, "text", profile)
 
 
-def corpus_ngram_counts(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    """All 1/2/3-gram counts plus the n = 0 kept-token total, in one pass."""
-    return counts(spark, dataset_dir)
+def corpus_ngram_counts(spark: SparkSession, dataset_dir: str, output: str | None = None) -> DataFrame:
+    """All 1/2/3-gram counts plus the n = 0 kept-token total, in one pass, also saved as lines.
+
+    The lines go to ``output``, which must not exist, or to a new shared folder.
+    """
+    found = reusable(counts(spark, dataset_dir))
+    tsv.write_lines(tsv.count_lines(found), output or fresh_dir(spark, "counts"))
+    return found
 
 
 def unigram_counts(spark: SparkSession, dataset_dir: str) -> DataFrame:
@@ -72,14 +78,23 @@ def extract_ngrams(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return occ.select("record_id", "n", F.col("start").cast("int").alias("start"), "w1", "w2", "w3")
 
 
-def build_prediction_table(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    """Ranked next-word table of the corpus (w1, w2, w3, p, rank)."""
+def build_prediction_table(spark: SparkSession, dataset_dir: str, output: str | None = None) -> DataFrame:
+    """Ranked next-word table of the corpus (w1, w2, w3, p, rank), also saved as ordered model lines.
+
+    The lines go to ``output``, which must not exist, or to a new shared folder.
+    """
+    model = reusable(ranked_model(spark, dataset_dir))
+    tsv.write_ordered_model(model, output or fresh_dir(spark, "model"))
+    return model
+
+
+def ranked_model(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return prediction.model_from_counts(counts(spark, dataset_dir))
 
 
 def top_k_next_words(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """The three best next words of every context."""
-    return prediction.top_k(build_prediction_table(spark, dataset_dir), 3)
+    return prediction.top_k(ranked_model(spark, dataset_dir), 3)
 
 
 def context_score_sums(spark: SparkSession, dataset_dir: str) -> DataFrame:
@@ -113,8 +128,6 @@ def remove_stop_words(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 
 def without_stop_words(df: DataFrame, col: str, profile: TextProfile) -> DataFrame:
-    if profile.stop_table is not None:
-        return df.join(profile.stop_table, df[col] == profile.stop_table["word"], "left_anti")
     if not profile.stop_words:
         return df
     return df.where(~F.col(col).isin(sorted(set(profile.stop_words))))
@@ -160,16 +173,17 @@ def rejected_token_frequencies(spark: SparkSession, dataset_dir: str) -> DataFra
 
 def predecessor_words(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """For each word, its three most frequent predecessors (count desc, then bytes asc)."""
-    bi = ngrams.bigram_counts(counts(spark, dataset_dir))
+    bi = reusable(ngrams.bigram_counts(counts(spark, dataset_dir)))
     pairs = bi.select(F.col("w2").alias("w"), F.col("w1").alias("prev"), "cnt")
     ranked = rank_within_groups(pairs, ["w"], [F.col("cnt").desc(), F.col("prev").asc()])
     return ranked.where(F.col("rank") <= 3).select("w", "prev", "cnt", "rank")
 
 
-def dedup_corpus_records(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    """One row per distinct non-null text, under the smallest record_id among its copies."""
-    records = read_table(spark, dataset_dir, "ngram_records")
-    return dedup_records(records)
+def dedup_corpus_records(spark: SparkSession, dataset_dir: str, output: str | None = None) -> DataFrame:
+    """One row per distinct non-null text, under the smallest record_id among its copies, saved as a table."""
+    folder = output or fresh_dir(spark, "distinct-records")
+    dedup_records(read_table(spark, dataset_dir, "ngram_records")).write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def dedup_records(records: DataFrame) -> DataFrame:
@@ -249,6 +263,7 @@ def continuations(best: DataFrame, steps: int) -> DataFrame:
     word keeps its end and so stays stopped.  Each step's state is
     checkpointed, so the plan does not grow with the number of steps.
     """
+    best = reusable(best)
     nxt = best.select(F.col("w1").alias("k1"), F.col("w2").alias("k2"), F.col("w3").alias("nx"))
     state = best.select("w1", "w2", F.col("w2").alias("a"), F.col("w3").alias("b"), F.array("w3").alias("words"))
     chains = best.count()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lexicast.functions import parsing
 from lexicast.operators import features as feat
-from lexicast.operators.features import salted_join
+from lexicast.operators.features import reusable, salted_join
 from lexicast.operators import ngrams
 from lexicast.operators.ranking import rank_within_groups, score_order
 from lexicast.plans import corpus_jobs, prediction
@@ -174,7 +174,7 @@ def read_model_tsv(spark: SparkSession, dataset_dir: str) -> DataFrame:
 def arrange_model_files(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Saved score lines ranked within their context; written back in context/score order."""
     lines = spread(read_table(spark, dataset_dir, "model_lines"))
-    rows = tsv.model_from_lines(lines, keep_path=False, allow_nan=False)
+    rows = reusable(tsv.model_from_lines(lines, keep_path=False, allow_nan=False))
     ranked = rank_within_groups(rows, ["w1", "w2"], score_order())
     tsv.write_ordered_model(rows, fresh_dir(spark, "arranged"))
     return ranked.select("w1", "w2", "w3", "p", "rank")

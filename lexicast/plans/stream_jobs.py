@@ -1,6 +1,6 @@
 """Streaming jobs over the dataset tables.
 
-A table's Parquet files are read as a file stream (one file per micro-batch);
+A table's Parquet files, one or many, are read as a file stream in batches of bounded size;
 state, checkpoints and outputs live in a fresh folder under the shared
 checkpoint folder.  Each job runs its stream over all available input and
 returns the final table.
@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lexicast.plans.text_jobs import text_profile
-from lexicast.sources.tables import fresh_dir, read_table
+from lexicast.sources.tables import fresh_dir, is_folder, read_table
 from lexicast.streaming import ngram_stream as ns
 
 
 def table_stream(spark: SparkSession, dataset_dir: str, name: str) -> DataFrame:
     schema = read_table(spark, dataset_dir, name).schema
+    table = f"{dataset_dir.rstrip('/')}/{name}.parquet"
+    if is_folder(spark, table):
+        return ns.read_stream(spark, table, schema)
     return ns.read_stream(spark, dataset_dir, schema, glob=f"{name}.parquet")
 
 

@@ -107,7 +107,7 @@ def held_out_top1_accuracy(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 def line_end_suggestions(spark: SparkSession, dataset_dir: str, k: int = 3) -> DataFrame:
     """Up to k next-word suggestions for the last two kept words of every text line."""
-    model = corpus_jobs.build_prediction_table(spark, dataset_dir)
+    model = corpus_jobs.ranked_model(spark, dataset_dir)
     top = prediction.top_k(model, k)
     lines = spread(read_table(spark, dataset_dir, "text_lines")).select("file_name", "offset", "line")
     tok = with_tokens(lines, "line", text_profile(spark, dataset_dir))

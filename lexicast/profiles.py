@@ -1,9 +1,8 @@
 """Text profiles: which tokens count as words and which words are ignored.
 
 A profile pairs a token class (a regex character class that a kept token must
-match in full) with a stop list of exact words to drop.  The stop list is
-inlined into the query plan, so its size is bounded (``MAX_INLINE_STOP_WORDS``);
-a larger list is filtered with a join instead (see ``operators.ngrams``).
+match in full) with a stop list of exact words to drop, which becomes part of the
+query plan.
 """
 
 from __future__ import annotations
@@ -23,15 +22,11 @@ ANY_TOKEN = "[^ \\t\\n\\r\\f]"
 # Case-sensitive stop list of the letters-only profile used on mixed-language prose.
 SHORT_STOP_LIST = ("the", "of", "and", "de", "la", "le", "der", "die", "und", "el", "que")
 
-MAX_INLINE_STOP_WORDS = 100_000
-
 
 @dataclass(frozen=True)
 class TextProfile:
     token_class: str
     stop_words: tuple[str, ...] = field(default=())
-    # Set when the stop list is too large to inline; filtered with a join.
-    stop_table: DataFrame | None = field(default=None, compare=False)
 
 
 def hebrew_stop_words() -> tuple[str, ...]:
@@ -58,11 +53,7 @@ def permissive() -> TextProfile:
 def profile_from_table(token_class: str, stop_words: DataFrame, column: str = "word") -> TextProfile:
     """A profile whose stop list is a table.
 
-    The table is read with a row cap one above ``MAX_INLINE_STOP_WORDS``: a list
-    within the bound is inlined into the plan, a larger one stays a table and is
-    applied with an anti join, so nothing unbounded reaches the driver.
+    A stop list is a short, fixed list, so it becomes part of the query plan.
     """
-    rows = stop_words.select(column).where(stop_words[column].isNotNull()).limit(MAX_INLINE_STOP_WORDS + 1).collect()
-    if len(rows) <= MAX_INLINE_STOP_WORDS:
-        return TextProfile(token_class, tuple(r[0] for r in rows))
-    return TextProfile(token_class, (), stop_words.select(stop_words[column].alias("word")))
+    rows = stop_words.select(column).where(stop_words[column].isNotNull()).collect()
+    return TextProfile(token_class, tuple(r[0] for r in rows))

@@ -33,9 +33,9 @@ _SCHEME = "^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
 
 
 def relative_to(file_path: Column, folder: str) -> Column:
-    """The part of a file URI below ``folder`` (scheme and authority dropped from both)."""
+    """The part of a file URI below ``folder`` (decoded; scheme and authority dropped from both)."""
     base = re.sub(_SCHEME, "", local_path(folder) or folder).rstrip("/")
-    plain = F.regexp_replace(file_path, _SCHEME, "")
+    plain = F.url_decode(F.replace(F.regexp_replace(file_path, _SCHEME, ""), F.lit("+"), F.lit("%2B")))
     return F.substring(plain, len(base) + 2, 1 << 30)
 
 

@@ -20,6 +20,12 @@ def read_table(spark: SparkSession, dataset_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{dataset_dir.rstrip('/')}/{name}.parquet")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True for a folder on any file system that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (set on the session if missing)."""
     sc = spark.sparkContext

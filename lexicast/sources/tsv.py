@@ -38,7 +38,7 @@ def features_from_lines(lines: DataFrame, keep_path: bool = True) -> DataFrame:
     """Usable six-number feature lines as ``[path, side,] w1, w2, w3, n1..c2``."""
     fields = parsing.feature_line_fields(F.col("line"))
     if keep_path:
-        parent = F.element_at(F.split(F.col("path"), "/"), -2)
+        parent = F.try_element_at(F.split(F.col("path"), "/"), F.lit(-2))
         fields["side"] = F.when(parent.isin("numerators", "denominators"), parent)
         cols = ["side", "w1", "w2", "w3", "n1", "n2", "n3", "c0", "c1", "c2"]
     else:
@@ -85,8 +85,9 @@ def denominator_lines(denominators: DataFrame) -> DataFrame:
 
 
 def model_lines(model: DataFrame) -> DataFrame:
-    """``w1 w2 w3<TAB>p`` lines, p printed like Java's ``Float.toString``."""
-    return model.select(F.concat_ws("\t", F.concat_ws(" ", "w1", "w2", "w3"), F.col("p").cast("string")).alias("value"))
+    """``w1 w2 w3<TAB>p`` lines, p printed like Java's ``Float.toString``; a null p is empty after its tab."""
+    score = F.coalesce(F.col("p").cast("string"), F.lit(""))
+    return model.select(F.concat_ws("\t", F.concat_ws(" ", "w1", "w2", "w3"), score).alias("value"))
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

@@ -43,9 +43,14 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
 
 
 def read_stream(spark: SparkSession, folder: str, schema, glob: str | None = None,
-                files_per_batch: int = 1) -> DataFrame:
-    """A Parquet file stream over ``folder`` (optionally only files matching ``glob``)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+                files_per_batch: int | None = None, bytes_per_batch: int = 1 << 30) -> DataFrame:
+    """A Parquet file stream over ``folder`` (optionally only files matching ``glob``).
+
+    A batch takes files up to ``bytes_per_batch``, or a fixed number of files.
+    """
+    reader = spark.readStream.schema(schema)
+    reader = (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch
+              else reader.option("maxBytesPerTrigger", bytes_per_batch))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(folder)

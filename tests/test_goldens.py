@@ -9,11 +9,8 @@ from lexicast.plans.prediction import model_from_counts, scored_trigrams
 
 GOLDEN = ["w1 w2 w3 w1 w2 w3", "w2 w2", "w1 w1 w3", "w1", "w3"]
 
-# A Hebrew sample of twenty three-word records.
-HEBREW_SAMPLE = ['עוד אירע פרי', 'עוד מאה הרים', 'עוד ניסה אחרים', 'עוד צריכה שום', 'עוד רגע קט',
-                 'עות הלימודים ברזל', 'עט סופרים יפה', 'עיני נותן לך', 'עיר בן לתפיסות', 'עליהן היום בחוצה',
-                 'עליון מפי בכך', 'עמד בעינו המרכז', 'עץ האיש לפני', 'עץ התות גם', 'עץ עץ התמר', 'עצי תמר שאין',
-                 'עציון ישי ונצר', 'עצמה אינה שבת', 'עצמך בלבד הדיינים', 'רק רגע חשוב']
+# Made-up three-word records of Hebrew letters; some words and pairs repeat.
+HEBREW_SAMPLE = ["בגדט זחטכ לסנפ", "בגדט זחטכ מנסק", "טטפז בגדט זחטכ", "קרצג קרצג דזטפ", "מפסג נצטד רקבז", "נצטד רקבז מפסג"]
 
 
 def records(spark, lines):
@@ -47,16 +44,19 @@ def test_golden_features_and_scores(spark):
 
 
 def test_hebrew_sample(spark):
+    from collections import Counter
+    from math import log
+
+    split = [tuple(line.split(" ")) for line in HEBREW_SAMPLE]
+    words, pairs = Counter(w for r in split for w in r), Counter(p for r in split for p in (r[:2], r[1:]))
     c = corpus_counts(records(spark, HEBREW_SAMPLE), "text", profiles.hebrew())
-    per_order = {r.n: (r.distinct, r.total) for r in
-                 c.groupBy("n").agg(F.count("*").alias("distinct"), F.sum("cnt").alias("total")).collect()}
-    assert per_order[0] == (1, 60)
-    assert per_order[1][0] == 52 and per_order[2][0] == 40 and per_order[3][0] == 20
+    assert c.where("n = 0").first().cnt == 18 and c.where("n = 1").count() == len(words)
     scores = {(r.w1, r.w2, r.w3): r.p for r in model_from_counts(c).collect()}
-    split = [tuple(line.split(" ")) for line in HEBREW_SAMPLE]
-    for i, key in enumerate(split, start=1):
-        expected = 0.7477049 if i in (5, 20) else 0.689345 if i == 15 else 0.8644247
-        assert scores[key] == f32(expected), (i, key)
+    assert len(scores) == len(split)
+    for w1, w2, w3 in split:
+        k2, k3 = ((log(n + 1) + 1) / (log(n + 1) + 2) for n in (pairs[w2, w3], 1))
+        expected = (k3 / pairs[w1, w2] + (1 - k3) * k2 * pairs[w2, w3] / words[w2] + (1 - k3) * (1 - k2) * words[w3] / 18)
+        assert abs(scores[w1, w2, w3] - expected) < 1e-6
 
 
 def test_ranking_within_context(spark):

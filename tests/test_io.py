@@ -102,3 +102,53 @@ def test_text_corpus_offsets_across_splits(spark, scratch):
         expected[pos] = line
         pos += len(line.encode("utf-8")) + 1
     assert got == expected
+
+
+def test_null_scores_survive_a_round_trip(spark, scratch):
+    model = spark.createDataFrame([("a", "b", "c", None), ("a", "b", "d", float("inf")), ("a", "b", "e", 0.5)],
+                                  "w1 string, w2 string, w3 string, p float")
+    tsv.write_ordered_model(model, f"{scratch}/model")
+    back = tsv.read_model_tsv(spark, f"{scratch}/model").drop("path")
+    assert sorted(back.collect(), key=str) == sorted(model.collect(), key=str)
+
+
+def test_feature_path_without_a_folder_has_no_side(spark):
+    lines = spark.createDataFrame([("part-0", "a b c\t1 2 3 0 0 0"), ("x/numerators/part-0", "a b c\t1 2 3 0 0 0")],
+                                  "path string, line string")
+    assert [r.side for r in tsv.features_from_lines(lines).orderBy("path").collect()] == [None, "numerators"]
+
+
+def test_file_names_are_decoded(spark, scratch):
+    for name in ("my file+1.txt", "a%20b.txt"):
+        with open(f"{scratch}/{name}", "w") as out:
+            out.write("x\n")
+    assert {r.file_name for r in corpus_src.read_text_corpus(spark, scratch).collect()} == {"my file+1.txt", "a%20b.txt"}
+
+
+def test_corpus_jobs_save_their_results(spark, data_root, scratch):
+    from pyspark.errors import AnalysisException
+    import pytest
+
+    from lexicast.plans import corpus_jobs
+
+    folder = f"{data_root}/sf0.001"
+    model = corpus_jobs.build_prediction_table(spark, folder, f"{scratch}/model")
+    saved = [line for name in sorted(os.listdir(f"{scratch}/model")) if name.startswith("part-")
+             for line in open(f"{scratch}/model/{name}", encoding="utf-8").read().splitlines()]
+    ordered = model.orderBy("w1", "w2", "rank").select(F.concat_ws(" ", "w1", "w2", "w3")).collect()
+    assert [line.partition("\t")[0] for line in saved] == [r[0] for r in ordered]
+    found = corpus_jobs.corpus_ngram_counts(spark, folder, f"{scratch}/counts")
+    assert tsv.read_counts_tsv(spark, f"{scratch}/counts").count() == found.count()
+    with pytest.raises(AnalysisException):
+        corpus_jobs.corpus_ngram_counts(spark, folder, f"{scratch}/counts")
+
+
+def test_streams_read_tables_saved_as_folders(spark, data_root, scratch):
+    from lexicast.plans import stream_jobs
+
+    whole = f"{data_root}/sf0.001"
+    for name in ("text_lines", "stop_words"):
+        spark.read.parquet(f"{whole}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    expected = stream_jobs.streaming_ngram_counts(spark, whole)
+    got = stream_jobs.streaming_ngram_counts(spark, scratch)
+    assert expected.count() > 1000 and got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

@@ -54,15 +54,3 @@ def test_raw_tokens_match_python_split(spark):
     got = [r[0] for r in df.select(raw_tokens(F.col("text"))).collect()]
     expected = [[p.strip("".join(chr(i) for i in range(33))) for p in re.split("[ \t\n\r\f]+", t)] for t in texts]
     assert got == [[p for p in e if p] for e in expected]
-
-
-def test_large_stop_list_path_matches_inline_list(spark):
-    from lexicast.operators.ngrams import corpus_counts
-    from lexicast.profiles import TextProfile
-
-    texts = ["a the b the c", "the the", "x y z x", "", None, "b a c a"]
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "record_id long, text string")
-    stop = spark.createDataFrame([("the",), ("y",)], "word string")
-    inline = corpus_counts(df, "text", TextProfile("[a-z]", ("the", "y")))
-    joined = corpus_counts(df, "text", TextProfile("[a-z]", (), stop))
-    assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
