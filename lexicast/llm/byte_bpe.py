@@ -15,6 +15,7 @@ import heapq
 import os
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import chain
 
 import duckdb
 import numpy as np
@@ -30,8 +31,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Text per recursive query, in characters, and pieces remembered per worker process.
-CHUNK_CHARS = 1_000_000
-REMEMBERED_PIECES = 250_000
+CHUNK_CHARS = 4_000_000
+REMEMBERED_PIECES = 500_000
 #: The query takes a round per merge of a piece; longer pieces (runs of one sign, mostly) go to a heap.
 LONG_PIECE = 400
 
@@ -100,9 +101,10 @@ class PieceCoder:
         rest = [i for i in range(len(raw)) if i not in ids]
         if rest:
             single = np.array([self.ranks[bytes([b])] for b in range(256)])
-            self.database.register("bytes_of_pieces", _rows(rest, [single[np.frombuffer(raw[i], np.uint8)] for i in rest]))
+            flat = single[np.frombuffer(b"".join([raw[i] for i in rest]), np.uint8)]
+            self.database.register("bytes_of_pieces", _rows(rest, [len(raw[i]) for i in rest], flat))
             ids.update(self.database.execute(MERGE_PIECES).fetchall())
-        self.database.register("ids", _rows(list(ids), list(ids.values())))
+        self.database.register("ids", _rows(list(ids), list(map(len, ids.values())), list(chain.from_iterable(ids.values()))))
         for i, decoded in self.database.execute(DECODE).fetchall():
             self.known[new[i]] = (ids[i], ",".join(map(str, ids[i])), bytes.fromhex(decoded))
 
@@ -119,11 +121,12 @@ class PieceCoder:
                 chunk, chars = [], 0
 
 
-def _rows(pieces: list[int], tokens: list) -> pa.Table:
-    sizes = np.array([len(t) for t in tokens])
+def _rows(pieces: list[int], sizes: list[int], tokens) -> pa.Table:
+    """(piece, pos, token) rows from the tokens of all pieces in a row."""
+    sizes = np.array(sizes)
     starts = np.repeat(np.cumsum(sizes) - sizes, sizes)
     return pa.table({"piece": np.repeat(np.array(pieces, np.int64), sizes), "pos": np.arange(len(starts)) - starts,
-                     "token": np.concatenate(tokens).astype(np.int64)})
+                     "token": np.asarray(tokens, np.int64)})
 
 
 def merge_long(raw: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -178,7 +181,7 @@ def with_decoded(tokens: DataFrame, ranks: dict[bytes, int], ids: str = "token_i
         filled = [(i, a) for i, a in enumerate(arrays.to_pylist()) if a]
         if filled:
             database = coder.value.database
-            database.register("ids", _rows([i for i, _ in filled], [a for _, a in filled]))
+            database.register("ids", _rows([i for i, _ in filled], [len(a) for _, a in filled], [t for _, a in filled for t in a]))
             for i, found in database.execute(DECODE).fetchall():
                 out[i] = bytes.fromhex(found)
         return pa.array(out, pa.binary())
