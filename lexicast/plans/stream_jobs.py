@@ -15,18 +15,22 @@ from lexicast.sources.tables import fresh_dir, is_folder, read_table
 from lexicast.streaming import ngram_stream as ns
 
 
-def table_stream(spark: SparkSession, dataset_dir: str, name: str) -> DataFrame:
+#: Bytes per batch of the streams whose result does not depend on the order of arrival.
+BATCH_BYTES = 1 << 30
+
+
+def table_stream(spark: SparkSession, dataset_dir: str, name: str, bytes_per_batch: int | None = None) -> DataFrame:
     schema = read_table(spark, dataset_dir, name).schema
     table = f"{dataset_dir.rstrip('/')}/{name}.parquet"
     if is_folder(spark, table):
-        return ns.read_stream(spark, table, schema)
-    return ns.read_stream(spark, dataset_dir, schema, glob=f"{name}.parquet")
+        return ns.read_stream(spark, table, schema, bytes_per_batch=bytes_per_batch)
+    return ns.read_stream(spark, dataset_dir, schema, glob=f"{name}.parquet", bytes_per_batch=bytes_per_batch)
 
 
 def streaming_ngram_counts(spark: SparkSession, dataset_dir: str, state_dir: str | None = None) -> DataFrame:
     """N-gram counts of the streamed text lines, kept current batch by batch."""
     state = state_dir or fresh_dir(spark, "stream-counts")
-    lines = table_stream(spark, dataset_dir, "text_lines")
+    lines = table_stream(spark, dataset_dir, "text_lines", BATCH_BYTES)
     ns.count_stream(spark, lines, "line", text_profile(spark, dataset_dir), f"{state}/table", f"{state}/checkpoint")
     return ns.current_counts(spark, f"{state}/table")
 
@@ -34,7 +38,7 @@ def streaming_ngram_counts(spark: SparkSession, dataset_dir: str, state_dir: str
 def streaming_prediction_table(spark: SparkSession, dataset_dir: str, state_dir: str | None = None) -> DataFrame:
     """Ranked next-word table of the streamed text lines, republished after every batch."""
     state = state_dir or fresh_dir(spark, "stream-model")
-    lines = table_stream(spark, dataset_dir, "text_lines")
+    lines = table_stream(spark, dataset_dir, "text_lines", BATCH_BYTES)
     ns.prediction_stream(spark, lines, "line", text_profile(spark, dataset_dir), state, f"{state}/checkpoint")
     return ns.latest_model(spark, state)
 
@@ -59,6 +63,6 @@ def late_file_quarantine_stream(spark: SparkSession, dataset_dir: str, state_dir
 def streaming_corpus_ingest(spark: SparkSession, dataset_dir: str, state_dir: str | None = None) -> DataFrame:
     """Typed valid corpus records ingested from a stream, malformed ones quarantined."""
     state = state_dir or fresh_dir(spark, "stream-ingest")
-    records = table_stream(spark, dataset_dir, "ngram_records")
+    records = table_stream(spark, dataset_dir, "ngram_records", BATCH_BYTES)
     ns.ingest_stream(spark, records, f"{state}/valid", f"{state}/quarantine", f"{state}/checkpoint")
     return spark.read.parquet(f"{state}/valid")

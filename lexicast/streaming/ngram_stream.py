@@ -43,14 +43,15 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
 
 
 def read_stream(spark: SparkSession, folder: str, schema, glob: str | None = None,
-                files_per_batch: int | None = None, bytes_per_batch: int = 1 << 30) -> DataFrame:
+                files_per_batch: int = 1, bytes_per_batch: int | None = None) -> DataFrame:
     """A Parquet file stream over ``folder`` (optionally only files matching ``glob``).
 
-    A batch takes files up to ``bytes_per_batch``, or a fixed number of files.
+    A batch takes ``files_per_batch`` files, or files up to ``bytes_per_batch`` if
+    given.  Lateness is judged between batches, so streams that need it take few files.
     """
     reader = spark.readStream.schema(schema)
-    reader = (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch
-              else reader.option("maxBytesPerTrigger", bytes_per_batch))
+    reader = (reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch
+              else reader.option("maxFilesPerTrigger", files_per_batch))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(folder)
