@@ -93,3 +93,7 @@ def split_records(text: Column) -> Column:
     """Split a document into line records on CRLF, CR or LF."""
     return F.split(text, "\\r\\n|\\r|\\n")
 
+
+def utc_day(moment: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86400).cast("int"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicast.functions.parsing import corpus_record_fields, corpus_weight_fields
-from lexicast.functions.text import full_match
+from lexicast.functions.text import full_match, raw_tokens
 from lexicast.operators import ngrams
 from lexicast.operators.ngrams import corpus_counts, ngram_occurrences, with_tokens
 from lexicast.operators.features import reusable, salted_join
@@ -103,28 +103,21 @@ def context_score_sums(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return prediction.context_score_sums(scored)
 
 
-def _tokens(spark: SparkSession, dataset_dir: str) -> tuple[DataFrame, TextProfile]:
-    """Raw tokens of every record: ``record_id, pos, token``."""
-    records, profile = corpus(spark, dataset_dir)
-    return ngrams.token_positions(records, "text", keep=("record_id",)), profile
-
-
 def tokenize_records(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Every raw token of every record with its 1-based position, before filtering."""
-    return _tokens(spark, dataset_dir)[0]
+    records = spread(read_table(spark, dataset_dir, "ngram_records"))
+    return ngrams.token_positions(records, "text", keep=("record_id",))
 
 
 def filter_script_tokens(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Tokens made wholly of Hebrew letters, with their position among all tokens."""
-    toks, profile = _tokens(spark, dataset_dir)
-    return toks.where(full_match(F.col("token"), profile.token_class))
+    return tokenize_records(spark, dataset_dir).where(full_match(F.col("token"), HEBREW_LETTERS))
 
 
 def remove_stop_words(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Hebrew-letter tokens that are not stop words, with their original position."""
-    toks, profile = _tokens(spark, dataset_dir)
-    letters = toks.where(full_match(F.col("token"), profile.token_class))
-    return without_stop_words(letters, "token", profile)
+    profile = profile_from_table(HEBREW_LETTERS, read_table(spark, dataset_dir, "stop_words"))
+    return without_stop_words(filter_script_tokens(spark, dataset_dir), "token", profile)
 
 
 def without_stop_words(df: DataFrame, col: str, profile: TextProfile) -> DataFrame:
@@ -164,11 +157,22 @@ def stop_word_frequencies(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 def rejected_token_frequencies(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Tokens the Hebrew-letter rule rejects: occurrences and number of records containing them."""
-    toks, profile = _tokens(spark, dataset_dir)
-    rejected = toks.where(~full_match(F.col("token"), profile.token_class))
-    per_record = rejected.groupBy("token", "record_id").agg(F.count(F.lit(1)).alias("occ"))
-    return per_record.groupBy("token").agg(F.sum("occ").cast("bigint").alias("occurrences"),
-                                           F.count(F.lit(1)).cast("bigint").alias("records"))
+    records = spread(read_table(spark, dataset_dir, "ngram_records"))
+    return rejected_tokens(records, "text", HEBREW_LETTERS)
+
+
+def rejected_tokens(records: DataFrame, text_col: str, token_class: str) -> DataFrame:
+    """Tokens outside ``token_class`` with their occurrences and the records (rows) that hold them.
+
+    Each record's tokens are sorted, so a token that differs from the one before it is
+    the record's first; one shuffle by token then gives both counts.
+    """
+    rejected = F.filter(raw_tokens(F.col(text_col)), lambda t: ~full_match(t, token_class))
+    ordered = records.select(F.array_sort(rejected).alias("token"))
+    before = F.concat(F.array(F.lit(None).cast("string")), F.col("token")).alias("before")
+    pairs = ordered.select(F.inline_outer(F.arrays_zip("token", before))).where(F.col("token").isNotNull())
+    return pairs.groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"),
+                                      F.count_if(~F.col("token").eqNullSafe(F.col("before"))).alias("records"))
 
 
 def predecessor_words(spark: SparkSession, dataset_dir: str) -> DataFrame:
@@ -235,16 +239,22 @@ def context_fanout_quantiles(spark: SparkSession, dataset_dir: str) -> DataFrame
     fanout = tri.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("fanout"))
     qs = [0.5, 0.9, 0.99]
     est = fanout.agg(F.percentile_approx("fanout", qs, 10000).alias("v"))
-    return (est.select(F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("v").alias("fanout"))))
+    none = F.array(*[F.lit(None).cast("bigint") for _ in qs])  # an empty corpus has no contexts
+    return (est.select(F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.coalesce("v", none).alias("fanout"))))
             .select(F.col("q").cast("double").alias("q"), F.col("fanout").cast("double").alias("fanout")))
 
 
 def sampled_prediction_table(spark: SparkSession, dataset_dir: str, fraction: float = 0.1,
                              seed: int = 20090715) -> DataFrame:
     """Quick ranked next-word table from a seeded random tenth of the corpus records."""
-    records, profile = corpus(spark, dataset_dir)
-    sample = records.sample(fraction=fraction, seed=seed)
-    return prediction.model_from_counts(corpus_counts(sample, "text", profile))
+    profile = profile_from_table(HEBREW_LETTERS, read_table(spark, dataset_dir, "stop_words"))
+    sample = sampled_records(read_table(spark, dataset_dir, "ngram_records"), fraction, seed)
+    return prediction.model_from_counts(corpus_counts(spread(sample), "text", profile))
+
+
+def sampled_records(records: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Records chosen by a hash of their id: the same ones however the table is split."""
+    return records.where(F.pmod(F.xxhash64("record_id", F.lit(seed)), F.lit(1_000_000)) < int(fraction * 1_000_000))
 
 
 def greedy_continuations(spark: SparkSession, dataset_dir: str, steps: int = 5) -> DataFrame:

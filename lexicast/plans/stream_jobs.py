@@ -46,10 +46,9 @@ def streaming_prediction_table(spark: SparkSession, dataset_dir: str, state_dir:
 def streaming_daily_trigram_counts(spark: SparkSession, dataset_dir: str, state_dir: str | None = None) -> DataFrame:
     """Trigram counts per day of file modification time, with a 14-day lateness allowance."""
     state = state_dir or fresh_dir(spark, "stream-daily")
-    profile = text_profile(spark, dataset_dir)
     lines = table_stream(spark, dataset_dir, "text_lines")
-    query = ns.daily_trigram_stream(spark, lines, profile, f"{state}/days", f"{state}/checkpoint")
-    return ns.final_daily_counts(spark, f"{state}/days", read_table(spark, dataset_dir, "text_lines"), profile, query)
+    ns.daily_trigram_stream(spark, lines, text_profile(spark, dataset_dir), f"{state}/out", f"{state}/checkpoint")
+    return ns.final_daily_counts(spark, f"{state}/out")
 
 
 def late_file_quarantine_stream(spark: SparkSession, dataset_dir: str, state_dir: str | None = None) -> DataFrame:

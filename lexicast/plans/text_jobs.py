@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicast.functions.text import split_records
+from lexicast.functions.text import split_records, utc_day
 from lexicast.operators import ngrams
 from lexicast.operators.features import reusable, salted_join
 from lexicast.operators.ngrams import corpus_counts, ngram_occurrences, with_tokens
@@ -93,11 +93,14 @@ def best_next_words(spark: SparkSession, dataset_dir: str) -> DataFrame:
 def held_out_top1_accuracy(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """How often the model's best next word is the actual next word in held-out text."""
     best = best_next_words(spark, dataset_dir).select("w1", "w2", F.col("w3").alias("top"))
-    test = test_trigrams(spark, dataset_dir)
-    j = test.join(best, ["w1", "w2"], "left")
-    agg = j.agg(F.sum("occ").alias("test_trigrams"),
-                F.sum(F.when(F.col("top").isNotNull(), F.col("occ")).otherwise(0)).alias("known"),
-                F.sum(F.when(F.col("top") == F.col("w3"), F.col("occ")).otherwise(0)).alias("hits"))
+    test = reusable(test_trigrams(spark, dataset_dir))
+    # Both joins have one row per key on either side, so a frequent context cannot fill a task.
+    contexts = test.groupBy("w1", "w2").agg(F.sum("occ").alias("occ")).join(best, ["w1", "w2"], "left")
+    hits = test.select("w1", "w2", F.col("w3").alias("top"), F.col("occ").alias("hit"))
+    agg = contexts.join(hits, ["w1", "w2", "top"], "left").agg(
+        F.sum("occ").alias("test_trigrams"),
+        F.sum(F.when(F.col("top").isNotNull(), F.col("occ")).otherwise(0)).alias("known"),
+        F.sum(F.coalesce("hit", F.lit(0))).alias("hits"))
     known = F.coalesce("known", F.lit(0)).cast("bigint")
     return agg.select(F.coalesce("test_trigrams", F.lit(0)).cast("bigint").alias("test_trigrams"),
                       known.alias("known_contexts"),
@@ -111,16 +114,49 @@ def line_end_suggestions(spark: SparkSession, dataset_dir: str, k: int = 3) -> D
     top = prediction.top_k(model, k)
     lines = spread(read_table(spark, dataset_dir, "text_lines")).select("file_name", "offset", "line")
     tok = with_tokens(lines, "line", text_profile(spark, dataset_dir))
-    ctx = reusable(tok.where(F.size("tokens") >= 2)
-                   .select("file_name", "offset", F.element_at("tokens", -2).alias("w1"),
-                           F.element_at("tokens", -1).alias("w2")))
-    # Many lines can end in one context: weigh each context by its exact number
-    # of lines so that a hot one is salted across partitions.
-    fanin = ctx.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("lines"))
-    lookup = (top.join(fanin, ["w1", "w2"], "inner")
-              .select(F.col("w1").alias("t1"), F.col("w2").alias("t2"), "w3", "p", "rank", "lines"))
-    j = salted_join(ctx, lookup, [("w1", "t1"), ("w2", "t2")], "lines", ctx.count())
-    return j.select("file_name", "offset", "w1", "w2", "w3", "p", "rank")
+    ctx = (tok.where(F.size("tokens") >= 2)
+           .select("file_name", "offset", F.element_at("tokens", -2).alias("w1"), F.element_at("tokens", -1).alias("w2")))
+    return next_words(ctx, top)
+
+
+def next_words(contexts: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Join rows that hold a context (w1, w2) with its ranked next words; add w3, p and rank.
+
+    Null and unknown contexts give no rows.  Many rows can ask for one context: each
+    context weighs its exact number of rows, so a hot one is salted across partitions.
+    """
+    contexts = reusable(contexts)
+    asked = contexts.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("asked"))
+    lookup = (ranked.join(asked, ["w1", "w2"], "inner")
+              .select(F.col("w1").alias("t1"), F.col("w2").alias("t2"), "w3", "p", "rank", "asked"))
+    found = salted_join(contexts, lookup, [("w1", "t1"), ("w2", "t2")], "asked", contexts.count())
+    return found.select(*contexts.columns, "w3", "p", "rank")
+
+
+def top_k_for_given_contexts(spark: SparkSession, dataset_dir: str, k: int = 5) -> DataFrame:
+    """The k most likely next words of every supplied two-word context."""
+    contexts = read_table(spark, dataset_dir, "lookup_contexts").select("context_id", "w1", "w2")
+    return next_words(contexts, prediction.top_k(corpus_jobs.ranked_model(spark, dataset_dir), k))
+
+
+def context_perplexity_by_day(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """How well the corpus model predicts each day's text: a rising mean -ln p shows drift.
+
+    Days without a trigram stay, with zero counts.
+    """
+    scored = prediction.scored_trigrams(corpus_jobs.counts(spark, dataset_dir)).select("w1", "w2", "w3", "p")
+    lines = read_table(spark, dataset_dir, "text_lines").select(utc_day(F.col("modified_at")).alias("day"), "line")
+    tok = with_tokens(spread(lines), "line", text_profile(spark, dataset_dir))
+    test = (ngram_occurrences(tok, keep=("day",)).where(F.col("n") == 3)
+            .groupBy("day", "w1", "w2", "w3").agg(F.sum("w").alias("occ")))
+    hit = F.col("p").isNotNull()
+    daily = (test.join(scored, ["w1", "w2", "w3"], "left").groupBy("day")
+             .agg(F.sum("occ").alias("test_trigrams"), F.sum(F.when(hit, F.col("occ"))).alias("scored"),
+                  F.sum(F.when(hit, F.col("occ") * -F.log(F.col("p").cast("double")))).alias("nll")))
+    return (lines.select("day").distinct().join(daily, "day", "left")
+            .select("day", F.coalesce("test_trigrams", F.lit(0)).cast("bigint").alias("test_trigrams"),
+                    F.coalesce("scored", F.lit(0)).cast("bigint").alias("scored"),
+                    (F.col("nll") / F.col("scored")).alias("mean_neg_log_p")))
 
 
 def em_interpolation_weights(spark: SparkSession, dataset_dir: str, iterations: int = 30,
@@ -130,7 +166,8 @@ def em_interpolation_weights(spark: SparkSession, dataset_dir: str, iterations:
     P3 = N3/C2, P2 = N2/C1, P1 = N1/C0 come from the 3-gram corpus counts; the
     held-out trigram occurrences of ``text_lines`` are the data.  Each EM step
     is one distributed aggregation over the distinct held-out trigrams; only
-    the three weights travel to the driver.
+    the three weights travel to the driver.  ``converged`` tells whether the weights
+    settled within ``iterations`` steps.
     """
     counts = reusable(corpus_jobs.counts(spark, dataset_dir))
     c0 = int(ngrams.total_tokens(counts).first()[0])
@@ -151,8 +188,7 @@ def em_interpolation_weights(spark: SparkSession, dataset_dir: str, iterations:
                      F.lit(0.0).alias("p1") if c0 == 0 else (F.coalesce(F.col("n1"), F.lit(0)) / F.lit(float(c0))).alias("p1"))
     probs = reusable(probs.where((F.col("p1") + F.col("p2") + F.col("p3")) > 0))
     lam = [1 / 3, 1 / 3, 1 / 3]
-    done = 0
-    ll = None
+    done, ll, converged = 0, None, False
     for done in range(1, iterations + 1):
         mix = F.lit(lam[0]) * F.col("p3") + F.lit(lam[1]) * F.col("p2") + F.lit(lam[2]) * F.col("p1")
         row = probs.agg(
@@ -167,8 +203,9 @@ def em_interpolation_weights(spark: SparkSession, dataset_dir: str, iterations:
         ll = row["ll"] / row["n"]
         shift = max(abs(a - b) for a, b in zip(new, lam))
         lam = new
-        if shift < tolerance:
+        converged = shift < tolerance
+        if converged:
             break
-    out = [(float(lam[0]), float(lam[1]), float(lam[2]), int(done), ll)]
+    out = [(float(lam[0]), float(lam[1]), float(lam[2]), int(done), ll, converged)]
     return spark.createDataFrame(out, "lambda3 double, lambda2 double, lambda1 double, iterations int, "
-                                      "mean_log_likelihood double")
+                                      "mean_log_likelihood double, converged boolean")

@@ -18,11 +18,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lexicast.functions.parsing import corpus_record_fields
+from lexicast.functions.text import utc_day
 from lexicast.operators.features import held_caches
 from lexicast.operators.ngrams import KEY, ngram_occurrences, with_tokens
 from lexicast.plans import prediction
@@ -47,7 +48,7 @@ def read_stream(spark: SparkSession, folder: str, schema, glob: str | None = Non
     """A Parquet file stream over ``folder`` (optionally only files matching ``glob``).
 
     A batch takes ``files_per_batch`` files, or files up to ``bytes_per_batch`` if
-    given.  Lateness is judged between batches, so streams that need it take few files.
+    given.  Lateness follows the order of arrival, so streams that judge it take one file at a time.
     """
     reader = spark.readStream.schema(schema)
     reader = (reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch
@@ -138,42 +139,103 @@ def latest_model(spark: SparkSession, state_dir: str) -> DataFrame:
     return spark.read.parquet(units[max(units)])
 
 
+# ------------------------------------------------------------ lateness
+
+#: Rows of a file whose running maximum is taken in one task.
+BLOCK_ROWS = 1 << 16
+DAY = dt.timedelta(days=1)
+MICROSECOND = dt.timedelta(microseconds=1)
+
+
+def arrivals(lines: DataFrame) -> DataFrame:
+    """A file stream with each row's place in the order of arrival: its file and position."""
+    return lines.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+
+
+def with_lateness(batch: DataFrame, seen: int | None, lateness: dt.timedelta) -> DataFrame:
+    """Add ``watermark``, the largest ``modified_at`` of all earlier rows less ``lateness``, and ``late``.
+
+    ``seen`` is the largest time of earlier batches in epoch microseconds.  The running
+    maximum is taken within blocks of rows and carried over by one number per block.
+    """
+    at = F.unix_micros("modified_at")
+    rows = batch.withColumn("__block", F.floor(F.col("__row") / BLOCK_ROWS))
+    place, before = ["__file", "__block"], (Window.unboundedPreceding, -1)
+    tops = rows.groupBy(*place).agg(F.max(at).alias("__top"))
+    carried = tops.select(*place, F.max("__top").over(Window.orderBy(*place).rowsBetween(*before)).alias("__carried"))
+    within = F.max(at).over(Window.partitionBy(*place).orderBy("__row").rowsBetween(*before))
+    top = F.greatest(F.lit(seen).cast("bigint"), "__carried", "__within")
+    marked = (rows.withColumn("__within", within).join(carried, place)
+              .withColumn("watermark", F.timestamp_micros(top - lateness // MICROSECOND)))
+    late = F.coalesce(F.col("modified_at") < F.col("watermark"), F.lit(False))
+    return marked.withColumn("late", late).drop(*place, "__row", "__within", "__carried")
+
+
+def _seen(spark: SparkSession, out_dir: str, batch_id: int) -> int | None:
+    """The largest time up to a batch (epoch microseconds), as that batch recorded it."""
+    path = committed.committed_attempt(spark, f"{out_dir}/maxima", _unit(batch_id)) if batch_id >= 0 else None
+    return spark.read.parquet(path).first()[0] if path else None
+
+
+def _record_seen(spark: SparkSession, out_dir: str, batch_id: int, top: int | None) -> None:
+    committed.write_once(spark, f"{out_dir}/maxima", _unit(batch_id), spark.createDataFrame([(top,)], "top bigint"))
+
+
+def _largest_time(batch: DataFrame, seen: int | None) -> int | None:
+    top = batch.agg(F.max(F.unix_micros("modified_at"))).first()[0]
+    return max((t for t in (seen, top) if t is not None), default=None)
+
+
 # -------------------------------------------------------- daily trigram counts
 
 
-def daily_trigram_stream(spark: SparkSession, lines: DataFrame, profile: TextProfile, out_dir: str,
-                         checkpoint: str, lateness: str = "14 days", wait: bool = True) -> StreamingQuery:
-    """Trigram counts per UTC day of ``modified_at``; a day is emitted once the watermark passes it."""
-    tok = with_tokens(lines.select("line", "modified_at"), "line", profile).withWatermark("modified_at", lateness)
-    occ = ngram_occurrences(tok, keep=("modified_at",)).where(F.col("n") == 3)
-    daily = (occ.groupBy(F.window("modified_at", "1 day").alias("day_window"), "w1", "w2", "w3")
-             .agg(F.sum("w").alias("cnt"))
-             .select(F.to_date(F.col("day_window.start")).alias("day"), "w1", "w2", "w3", "cnt"))
-    query = (daily.writeStream.outputMode("append").format("parquet").option("path", out_dir)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return _run(query, wait)
+def _first_open_day(top: int | None, lateness: dt.timedelta) -> str:
+    """The first UTC day (ISO format) that a line arriving after time ``top`` may still change."""
+    if top is None:
+        return dt.date.min.isoformat()
+    return (dt.date(1970, 1, 1) + DAY * ((top * MICROSECOND - lateness) // DAY)).isoformat()
 
 
-def final_daily_counts(spark: SparkSession, out_dir: str, lines: DataFrame, profile: TextProfile,
-                       query: StreamingQuery) -> DataFrame:
-    """Emitted days plus the days still open at the end of the input.
+def _counted_days(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Daily counts summed over all batches."""
+    units = committed.committed_units(spark, f"{out_dir}/counts")
+    if not units:
+        return spark.createDataFrame([], "day date, w1 string, w2 string, w3 string, cnt bigint")
+    return spark.read.parquet(*units.values()).groupBy("day", "w1", "w2", "w3").agg(F.sum("cnt").alias("cnt"))
 
-    Days whose window ends after the last watermark have not been emitted; they
-    are counted from the source in batch, so the final table covers every day.
+
+def daily_trigram_stream(spark: SparkSession, lines: DataFrame, profile: TextProfile, out_dir: str, checkpoint: str,
+                         lateness: dt.timedelta = dt.timedelta(days=14), wait: bool = True) -> StreamingQuery:
+    """Trigram counts per UTC day of ``modified_at``, without lines that arrive too late.
+
+    Each batch commits the counts of its own lines.  A day is emitted, as a unit of
+    ``days``, once no later line can change it.
     """
-    emitted = spark.read.parquet(out_dir)
-    wm = (query.lastProgress or {}).get("eventTime", {}).get("watermark")
-    if wm is None:
-        cutoff = dt.date(1, 1, 1)
-    else:
-        cutoff = dt.datetime.fromisoformat(wm.replace("Z", "+00:00")).date()
-    emitted_days = emitted.where(F.col("day") < F.lit(cutoff))
-    tok = with_tokens(lines.select("line", "modified_at"), "line", profile)
-    occ = ngram_occurrences(tok, keep=("modified_at",)).where(F.col("n") == 3)
-    open_days = (occ.withColumn("day", F.to_date(F.window("modified_at", "1 day").start))
-                 .where(F.col("day") >= F.lit(cutoff))
-                 .groupBy("day", "w1", "w2", "w3").agg(F.sum("w").alias("cnt")))
-    return emitted_days.unionByName(open_days).select("day", "w1", "w2", "w3", F.col("cnt").cast("bigint"))
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        seen = _seen(spark, out_dir, batch_id - 1)
+        kept = with_lateness(batch, seen, lateness).where(~F.col("late")).select(utc_day(F.col("modified_at")).alias("day"), "line")
+        occ = ngram_occurrences(with_tokens(kept, "line", profile), keep=("day",)).where(F.col("n") == 3)
+        committed.write_once(spark, f"{out_dir}/counts", _unit(batch_id),
+                             occ.groupBy("day", "w1", "w2", "w3").agg(F.sum("w").alias("cnt")))
+        top = _largest_time(batch, seen)
+        first, last = _first_open_day(seen, lateness), _first_open_day(top, lateness)
+        if first < last:
+            closed = _counted_days(spark, out_dir).where(f"day >= date '{first}' AND day < date '{last}'")
+            committed.write_once(spark, f"{out_dir}/days", _unit(batch_id), closed)
+        _record_seen(spark, out_dir, batch_id, top)
+
+    query = (arrivals(lines).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    return _run(query, wait)
+
+
+def final_daily_counts(spark: SparkSession, out_dir: str, lateness: dt.timedelta = dt.timedelta(days=14)) -> DataFrame:
+    """The emitted days, and the days still open at the end of the input as counted so far."""
+    batches = committed.list_names(spark, f"{out_dir}/maxima")
+    top = _seen(spark, out_dir, int(batches[-1][1:])) if batches else None
+    still_open = _counted_days(spark, out_dir).where(f"day >= date '{_first_open_day(top, lateness)}'")
+    emitted = committed.committed_units(spark, f"{out_dir}/days")
+    return spark.read.parquet(*emitted.values()).unionByName(still_open) if emitted else still_open
 
 
 # ------------------------------------------------------------ late quarantine
@@ -183,27 +245,18 @@ def quarantine_stream(spark: SparkSession, lines: DataFrame, out_dir: str, check
                       lateness: dt.timedelta = dt.timedelta(days=2), wait: bool = True) -> StreamingQuery:
     """Split a line stream into accepted lines and lines behind the event-time watermark.
 
-    The watermark of a batch is the largest ``modified_at`` of all earlier
-    batches minus ``lateness``.  Each batch writes one unit (rows tagged
-    ``accepted`` or ``late``) and then a one-row summary unit with its largest
-    time, which later batches read to compute their watermark.
+    The watermark of a line is the largest ``modified_at`` of all lines that arrived
+    before it, in its own batch or earlier, minus ``lateness``.  Each batch writes one
+    unit with its lines (tagged ``accepted`` or ``late``) and one with the largest time so far.
     """
-    data_dir, summary_dir = f"{out_dir}/lines", f"{out_dir}/maxima"
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        earlier = {u: p for u, p in committed.committed_units(spark, summary_dir).items() if int(u[1:]) < batch_id}
-        prev = None
-        if earlier:
-            prev = spark.read.parquet(*earlier.values()).agg(F.max("max_time")).first()[0]
-        watermark = None if prev is None else prev - lateness
-        late = F.lit(False) if watermark is None else F.col("modified_at") < F.lit(watermark)
-        tagged = batch.withColumn("status", F.when(late, "late").otherwise("accepted")).withColumn(
-            "watermark", F.lit(watermark).cast("timestamp"))
-        unit = committed.write_once(spark, data_dir, _unit(batch_id), tagged)
-        maxima = spark.read.parquet(unit).agg(F.max("modified_at").alias("max_time"))
-        committed.write_once(spark, summary_dir, _unit(batch_id), maxima)
-
-    query = (lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+        seen = _seen(spark, out_dir, batch_id - 1)
+        status = F.when(F.col("late"), "late").otherwise("accepted").alias("status")
+        tagged = with_lateness(batch, seen, lateness).select("*", status).drop("late")
+        committed.write_once(spark, f"{out_dir}/lines", _unit(batch_id), tagged)
+        _record_seen(spark, out_dir, batch_id, _largest_time(batch, seen))
+
+    query = (arrivals(lines).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     return _run(query, wait)
 

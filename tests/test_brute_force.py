@@ -134,6 +134,33 @@ def test_daily_counts_match_brute_force(spark, small, scratch):
     assert got == expected
 
 
+def test_next_words_for_given_contexts(spark, small):
+    folder, con = small
+    expected = con.execute(
+        f"SELECT c.context_id, m.* FROM read_parquet('{folder}/lookup_contexts.parquet') c "
+        f"JOIN ({reference_sql.BUILD_PREDICTION_TABLE_SQL}) m USING (w1, w2) WHERE m.rank <= 5").fetchall()
+    got = text_jobs.top_k_for_given_contexts(spark, folder).collect()
+    assert got and sorted((r.context_id, r.rank, r.w3) for r in got) == sorted((r[0], r[5], r[3]) for r in expected)
+
+
+def test_repeated_null_and_unknown_contexts(spark):
+    model = spark.createDataFrame([("a", "b", "c", 0.5, 1)], "w1 string, w2 string, w3 string, p float, rank int")
+    asked = [(i, "a", "b") for i in range(200)] + [(200, None, "b"), (201, "a", "x"), (202, "a ", "b")]
+    found = text_jobs.next_words(spark.createDataFrame(asked, "context_id long, w1 string, w2 string"), model)
+    assert sorted(r.context_id for r in found.collect()) == list(range(200))
+
+
+def test_daily_log_scores_add_up_to_the_overall_one(spark, small):
+    folder, con = small
+    rows = text_jobs.context_perplexity_by_day(spark, folder).collect()
+    total = text_jobs.held_out_log_score(spark, folder).first()
+    days = con.execute("SELECT DISTINCT CAST(modified_at AT TIME ZONE 'UTC' AS DATE) FROM text_lines").fetchall()
+    assert sorted(r.day for r in rows) == sorted(d for d, in days)
+    assert sum(r.test_trigrams for r in rows) == total.test_trigrams and sum(r.scored for r in rows) == total.scored
+    mean = sum(r.scored * r.mean_neg_log_p for r in rows if r.scored) / total.scored
+    assert math.isclose(mean, total.mean_neg_log_p, rel_tol=1e-9)
+
+
 def test_streamed_ingest_equals_batch_validation(spark, small, scratch):
     folder, _ = small
     streamed = stream_jobs.streaming_corpus_ingest(spark, folder, f"{scratch}/ingest")
@@ -147,7 +174,7 @@ def test_sampled_table_is_the_model_of_its_sample(spark, small):
 
     folder, _ = small
     records, profile = corpus_jobs.corpus(spark, folder)
-    sample = records.sample(fraction=0.1, seed=20090715)
+    sample = corpus_jobs.sampled_records(records, 0.1, 20090715)
     expected = model_from_counts(corpus_counts(sample, "text", profile))
     got = corpus_jobs.sampled_prediction_table(spark, folder)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

@@ -1,5 +1,6 @@
 """Restartable jobs: staged builds, shard upserts and streams give the same result however they are stopped."""
 
+import datetime as dt
 import os
 
 import pandas as pd
@@ -81,8 +82,6 @@ def test_stream_counts_survive_restart(spark, scratch):
 
 
 def test_quarantine_diverts_late_lines(spark, scratch):
-    import datetime as dt
-
     src = f"{scratch}/src"
     os.makedirs(src)
     base = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -109,3 +108,37 @@ def test_stream_counts_with_snapshots_equal_batch_counts(spark, scratch):
     lines = spark.createDataFrame([(t,) for t in LINES], "line string")
     expected = corpus_counts(lines, "line", PROFILE)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+LINE_SCHEMA = "file_name string, offset long, line string, modified_at timestamp"
+
+
+def write_arrivals(folder, part, days):
+    """One Parquet file of made-up lines, each modified so many days after New Year, 23:30 UTC."""
+    base = dt.datetime(2026, 1, 1, 23, 30, tzinfo=dt.timezone.utc)
+    rows = [(f"f{part}", i, "a b c", base + dt.timedelta(days=d)) for i, d in enumerate(days)]
+    os.makedirs(folder, exist_ok=True)
+    frame = pd.DataFrame(rows, columns=["file_name", "offset", "line", "modified_at"])
+    frame.to_parquet(f"{folder}/p{part}.parquet", coerce_timestamps="us")
+
+
+def test_quarantine_sees_late_lines_within_a_batch(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ns, "BLOCK_ROWS", 2)
+    write_arrivals(f"{scratch}/src", 0, [0, 5, 4, 1, 9, 6, 8])
+    ns.quarantine_stream(spark, ns.read_stream(spark, f"{scratch}/src", LINE_SCHEMA), f"{scratch}/out", f"{scratch}/cp")
+    assert sorted(r.offset for r in ns.quarantined_lines(spark, f"{scratch}/out").collect()) == [3, 5]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_daily_counts_drop_late_lines_and_survive_restart(spark, scratch, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        for part, days in enumerate([[0, 3], [20, 5, 7], [21, 40, 22, 30]]):  # 5 and 22 come over 14 days late
+            write_arrivals(f"{scratch}/src", part, days)
+            lines = ns.read_stream(spark, f"{scratch}/src", LINE_SCHEMA)
+            ns.daily_trigram_stream(spark, lines, PROFILE, f"{scratch}/out", f"{scratch}/cp")
+        got = {r.day: r.cnt for r in ns.final_daily_counts(spark, f"{scratch}/out").collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == {dt.date(2026, 1, 1) + dt.timedelta(days=d): 1 for d in (0, 3, 7, 20, 21, 30, 40)}
