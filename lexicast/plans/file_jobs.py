@@ -15,9 +15,10 @@ from lexicast.functions import parsing
 from lexicast.operators import features as feat
 from lexicast.operators.features import reusable, salted_join
 from lexicast.operators import ngrams
-from lexicast.operators.ranking import rank_within_groups, score_order
+from lexicast.operators.ranking import rank_within_groups, score_order, top_per_group
 from lexicast.plans import corpus_jobs, prediction
 from lexicast.plans.staged import shard_counts, upsert_shards
+from lexicast.plans.text_jobs import best_next_words
 from lexicast.sources import tsv
 from lexicast.sources.tables import fresh_dir, read_table, spread
 
@@ -187,7 +188,11 @@ def model_file_validation(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 
 def validate_model_lines(lines: DataFrame) -> DataFrame:
-    line = F.col("line")
+    return lines.select("path", "line", model_line_defect(F.col("line")).alias("reason")).where(F.col("reason").isNotNull())
+
+
+def model_line_defect(line: Column) -> Column:
+    """The first check that a saved score line fails, or null."""
     tabs = F.size(F.split(line, "\t")) - 1
     key = F.substring_index(line, "\t", 1)
     score = F.substring_index(line, "\t", -1)
@@ -195,12 +200,25 @@ def validate_model_lines(lines: DataFrame) -> DataFrame:
     is_num = score.rlike(parsing.FLOAT_TEXT)
     special = score.rlike(parsing.INFINITY_TEXT) | score.rlike(parsing.NAN_TEXT)
     value = score.try_cast("double")
-    reason = (F.when(tabs != 1, "no_tab")
-              .when(~key_ok, "bad_key")
-              .when(~(is_num | special), "bad_score")
-              .when(special, "not_finite")
-              .when((value < 0) | (value > 1), "out_of_range"))
-    return lines.select("path", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return (F.when(tabs != 1, "no_tab")
+            .when(~key_ok, "bad_key")
+            .when(~(is_num | special), "bad_score")
+            .when(special, "not_finite")
+            .when((value < 0) | (value > 1), "out_of_range"))
+
+
+def model_release_diff(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """What a release of the rebuilt model would change: each context's best next word before and after.
+
+    Untrusted lines of the saved model are left out.
+    """
+    lines = read_table(spark, dataset_dir, "model_lines")
+    saved = tsv.model_from_lines(lines.where(model_line_defect(F.col("line")).isNull()), keep_path=False)
+    old = top_per_group(saved, ["w1", "w2"], "p", "w3").select("w1", "w2", F.col("w3").alias("old_w3"), F.col("p").alias("old_p"))
+    new = best_next_words(spark, dataset_dir).select("w1", "w2", F.col("w3").alias("new_w3"), F.col("p").alias("new_p"))
+    change = (F.when(F.col("old_w3").isNull(), "new").when(F.col("new_w3").isNull(), "gone")
+              .when(F.col("old_w3") == F.col("new_w3"), "same").otherwise("changed"))
+    return old.join(new, ["w1", "w2"], "full").select("w1", "w2", "old_w3", "old_p", "new_w3", "new_p", change.alias("change"))
 
 
 def upsert_shard_counts(spark: SparkSession, dataset_dir: str, table_dir: str | None = None) -> DataFrame:

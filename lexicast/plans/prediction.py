@@ -1,10 +1,10 @@
-"""Corpus to ranked next-word table, as one lazy DataFrame plan.
+"""Corpus to ranked next-word table.
 
     records --tokenize--> kept tokens --one aggregate--> mixed-order counts
             --two lookups--> six features --arithmetic--> p --range sort--> rank
 
-Every stage is a DataFrame transformation; the whole chain runs as a single
-plan, so Catalyst prunes columns and pushes filters end to end.
+Every stage is a DataFrame transformation.  The counts are kept and read before the
+rest is planned: their total and their hot keys shape the lookups.
 """
 
 from __future__ import annotations

@@ -317,3 +317,17 @@ LINE_END_SUGGESTIONS_SQL = f"""WITH {_HEBREW_RECORDS}, {_GRAMS}, {_MODEL}, {_TES
 ends AS (SELECT file_name, "offset", t[len(t) - 1] AS w1, t[len(t)] AS w2 FROM tl WHERE len(t) >= 2)
 SELECT e.file_name, e."offset", e.w1, e.w2, m.w3, m.p, m.rank
 FROM ends e JOIN model m ON m.w1 = e.w1 AND m.w2 = e.w2 WHERE m.rank <= 3"""
+MODEL_RELEASE_DIFF_SQL = rf"""
+WITH fields AS (SELECT string_split(line, chr(9)) AS f FROM model_lines),
+typed AS (
+  SELECT string_split(f[1], ' ') AS w, TRY_CAST(f[2] AS DOUBLE) AS exact, TRY_CAST(f[2] AS FLOAT) AS p FROM fields
+  WHERE len(f) = 2 AND regexp_full_match(f[1], '[^ \t]+ [^ \t]+ [^ \t]+')
+    AND regexp_full_match(f[2], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')),
+old AS (
+  SELECT w[1] AS w1, w[2] AS w2, w[3] AS old_w3, p AS old_p FROM typed WHERE exact BETWEEN 0 AND 1
+  QUALIFY row_number() OVER (PARTITION BY w[1], w[2] ORDER BY p DESC, w[3]) = 1),
+new AS (SELECT w1, w2, w3 AS new_w3, p AS new_p FROM ({BUILD_PREDICTION_TABLE_SQL}) WHERE rank = 1)
+SELECT w1, w2, old_w3, old_p, new_w3, new_p,
+       CASE WHEN old_w3 IS NULL THEN 'new' WHEN new_w3 IS NULL THEN 'gone'
+            WHEN old_w3 = new_w3 THEN 'same' ELSE 'changed' END AS change
+FROM old FULL JOIN new USING (w1, w2)"""
