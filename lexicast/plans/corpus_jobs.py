@@ -9,7 +9,7 @@ fields are tokens too, and fail the letter rule); null text gives no tokens.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicast.functions.parsing import corpus_record_fields, corpus_weight_fields
@@ -214,6 +214,45 @@ def weighted_prediction_table(spark: SparkSession, dataset_dir: str) -> DataFram
     return prediction.model_from_counts(weighted_counts(spark, dataset_dir))
 
 
+def decade_collocations(spark: SparkSession, dataset_dir: str, best: int = 100) -> DataFrame:
+    """Each decade's most strongly associated word pairs; occurrences weigh their record's match count."""
+    records, profile = corpus(spark, dataset_dir)
+    fields, year = corpus_weight_fields(F.col("text")), F.get(F.split("text", "\t"), F.lit(1))
+    dated = records.where(fields["ok"] & year.rlike("\\A[0-9]{4}\\z")).select(
+        (F.floor(year.cast("int") / 10) * 10).cast("int").alias("decade"), fields["ngram"].alias("ngram"),
+        fields["match_count"].alias("match_count"))
+    occ = ngram_occurrences(with_tokens(dated, "ngram", profile), weight_col="match_count", keep=("decade",))
+    pairs = occ.where(F.col("n") == 2).groupBy("decade", "w1", "w2").agg(F.sum("w").alias("cnt"))
+    return collocations(pairs, best)
+
+
+def collocations(pairs: DataFrame, best: int) -> DataFrame:
+    """The ``best`` pairs of each decade by log-likelihood ratio, among those more frequent than chance.
+
+    ``pairs`` has one row per (decade, w1, w2) with its ``cnt``.  A word in many pairs is
+    looked up by a salted join; only the totals of decades, at most a thousand, are broadcast.
+    """
+    pairs = reusable(pairs)
+    rows, joined = pairs.count(), pairs
+    for word, total in (("w1", "first"), ("w2", "second")):
+        words = (pairs.groupBy(F.col("decade").alias("d"), F.col(word).alias("word"))
+                 .agg(F.sum("cnt").alias(total), F.count(F.lit(1)).alias("pairs")))
+        joined = salted_join(joined, words, [("decade", "d"), (word, "word")], "pairs", rows).drop("pairs")
+    totals = pairs.groupBy("decade").agg(F.sum("cnt").alias("n"))
+    cnt, first, second, n = (F.col(c).cast("decimal(18,0)") for c in ("cnt", "first", "second", "n"))
+    known = joined.join(F.broadcast(totals), "decade").where(cnt * n > first * second)
+
+    def cell(seen: str, row: str, column: str) -> Column:
+        o, r, c, n = (F.expr(x).cast("double") for x in (seen, row, column, "n"))
+        return F.when(o > 0, o * F.log(o * n / (r * c))).otherwise(0.0)
+
+    ratio = 2 * (cell("cnt", "first", "second") + cell("first - cnt", "first", "n - second")
+                 + cell("second - cnt", "n - first", "second") + cell("n - first - second + cnt", "n - first", "n - second"))
+    scored = known.select("decade", "w1", "w2", "cnt", F.round(ratio, 3).alias("llr"))
+    ranked = rank_within_groups(scored, ["decade"], [F.col("llr").desc(), F.col("w1").asc(), F.col("w2").asc()])
+    return ranked.where(F.col("rank") <= best).select("decade", "w1", "w2", "cnt", "llr", "rank")
+
+
 def approx_distinct_ngrams(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """HyperLogLog estimates of distinct n-grams per order; no n-gram shuffle at all."""
     records, profile = corpus(spark, dataset_dir)

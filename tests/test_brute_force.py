@@ -1,6 +1,7 @@
 """Queries whose answer is an estimate, an iteration or a stream, checked against brute force."""
 
 import math
+import re
 from collections import Counter
 
 import duckdb
@@ -161,6 +162,37 @@ def test_daily_log_scores_add_up_to_the_overall_one(spark, small):
     assert math.isclose(mean, total.mean_neg_log_p, rel_tol=1e-9)
 
 
+def test_collocations_match_brute_force(spark, small):
+    folder, con = small
+    stops = {w for w, in con.execute("SELECT word FROM stop_words").fetchall()}
+    pairs = Counter()
+    for text, in con.execute("SELECT text FROM ngram_records WHERE text IS NOT NULL").fetchall():
+        fields = text.split("\t")
+        if len(fields) == 5 and re.fullmatch("[0-9]{4}", fields[1]) and all(re.fullmatch("[0-9]+", x) for x in fields[2:]):
+            words = [w.strip("".join(map(chr, range(33)))) for w in re.split("[ \t\n\r\f]+", fields[0])]
+            words = [w for w in words if re.fullmatch("[\u05d0-\u05ea]+", w) and w not in stops]
+            for pair in zip(words, words[1:]):
+                pairs[int(fields[1]) // 10 * 10, *pair] += int(fields[2])
+    first, second, totals = Counter(), Counter(), Counter()
+    for (d, a, b), k in pairs.items():
+        first[d, a] += k
+        second[d, b] += k
+        totals[d] += k
+    expected = {}
+    for (d, a, b), k in pairs.items():
+        n, r, c = totals[d], first[d, a], second[d, b]
+        if k * n > r * c:
+            cells = [(k, r, c), (r - k, r, n - c), (c - k, n - r, c), (n - r - c + k, n - r, n - c)]
+            expected[d, a, b] = 2 * sum(o * math.log(o * n / (x * y)) for o, x, y in cells if o)
+    got = corpus_jobs.decade_collocations(spark, folder).collect()
+    assert Counter(r.decade for r in got) == {d: min(100, m) for d, m in Counter(d for d, _, _ in expected).items()}
+    assert all(abs(expected[r.decade, r.w1, r.w2] - r.llr) <= 0.0006 and pairs[r.decade, r.w1, r.w2] == r.cnt for r in got)
+    for d in {r.decade for r in got}:
+        best = sorted((v for k, v in expected.items() if k[0] == d), reverse=True)[:100]
+        mine = [r.llr for r in sorted(got, key=lambda r: r.rank) if r.decade == d]
+        assert all(abs(x - y) <= 0.0006 for x, y in zip(best, mine))
+
+
 def test_streamed_ingest_equals_batch_validation(spark, small, scratch):
     folder, _ = small
     streamed = stream_jobs.streaming_corpus_ingest(spark, folder, f"{scratch}/ingest")
