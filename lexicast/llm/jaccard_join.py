@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicast.llm.components import connected_components
@@ -149,7 +149,7 @@ def _sets(documents: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _blocks(sets: DataFrame, firsts: DataFrame) -> DataFrame:
-    """(doc_id, places): for the first copy of each set that may have a partner, the block parts it must visit."""
+    """(doc_id, blocks): for the first copy of each set that may have a partner, the blocks it must visit and their number of parts."""
     tokens = (sets.select("doc_id", "n", F.explode("ways").alias("way"))
               .select("doc_id", "n", "way.spare", F.explode("way.tokens").alias("token")))
     shared = tokens.groupBy("token").agg(F.count("*").alias("documents"), F.min("doc_id").alias("block")).where("documents > 1")
@@ -161,14 +161,20 @@ def _blocks(sets: DataFrame, firsts: DataFrame) -> DataFrame:
     visits = visits.checkpoint()
     parts = (visits.groupBy("block").agg(F.ceil(F.sum("n") / PART_SHINGLES).cast("int").alias("parts"), F.count("*").alias("sets"))
              .where("sets > 1").select("block", "parts"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
-                        lambda other: F.struct(F.col("block"), F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
-    return visits.join(parts, "block").select("doc_id", pairs.alias("pairs")).groupBy("doc_id").agg(
-        F.flatten(F.collect_list("pairs")).alias("places"))
+    return visits.join(parts, "block").groupBy("doc_id").agg(F.collect_list(F.struct("block", "parts")).alias("blocks"))
 
 
-def _links(documents: DataFrame, places: DataFrame, words: int, percent: int) -> DataFrame:
+def _places() -> Column:
+    """The pairs of block parts that a document visits: its own part of each block with every part."""
+    def of(visit: Column) -> Column:
+        own = F.pmod(F.xxhash64("doc_id"), visit["parts"]).cast("int")
+        return F.transform(F.sequence(F.lit(0), visit["parts"] - 1), lambda other: F.struct(
+            visit["block"].alias("block"), F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
+
+    return F.flatten(F.transform("blocks", of))
+
+
+def _links(documents: DataFrame, blocks: DataFrame, words: int, percent: int) -> DataFrame:
     """Edges (a, b) that connect every group of linked sets, found block by block with prefix trees."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.schema([("block", pa.int64()), ("low", pa.int32()), ("high", pa.int32()), ("doc_id", pa.int64()), ("tokens", pa.binary())])
@@ -187,7 +193,8 @@ def _links(documents: DataFrame, places: DataFrame, words: int, percent: int) ->
         return pa.table({"a": pa.array([ids[i] for i, _ in tree.links], pa.int64()),
                          "b": pa.array([ids[j] for _, j in tree.links], pa.int64())})
 
-    told = documents.select(F.col("doc_id").cast("long"), "text").join(places, "doc_id")
+    told = (documents.select(F.col("doc_id").cast("long"), "text").join(blocks, "doc_id")
+            .select("doc_id", "text", _places().alias("places")))
     return (told.mapInArrow(send, "block long, low int, high int, doc_id long, tokens binary")
             .groupBy("block", "low", "high").applyInArrow(join, "a long, b long"))
 
@@ -206,8 +213,10 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     _sets(documents, words, percent).write.parquet(folder)
     sets = spark.read.parquet(folder)
     copies = sets.where("signature is not null").groupBy("signature").agg(F.min("doc_id").alias("first"))
-    places = _blocks(sets, copies.select(F.col("first").alias("doc_id")))
-    groups = connected_components(_links(documents, places, words, percent))
+    # Written, so that Spark knows the size before it joins: while few texts have a candidate, no text is shuffled for it.
+    visited = fresh_dir(spark, "blocks")
+    _blocks(sets, copies.select(F.col("first").alias("doc_id"))).write.parquet(visited)
+    groups = connected_components(_links(documents, spark.read.parquet(visited), words, percent))
     named = copies.join(groups, copies["first"] == groups["node"], "left").select(
         "signature", F.coalesce("component", "first").alias("component_id"))
     return (sets.select("doc_id", F.col("n").alias("n_shingles"), "signature").join(named, "signature", "left")
