@@ -1,11 +1,12 @@
-"""Repeated passages: a sparse suffix array over all documents.
-
-A suffix array of every word position is too large for a corpus.  This one keeps the
-suffixes that start at minimisers, positions chosen by the text around them, so copies
-of a passage keep the same ones.  Suffixes are sorted; equal beginnings become
-neighbours; matches are extended to the left and right over the words around them.
-Every passage of at least LENGTH words that occurs twice has a kept suffix near its
-start in both places.
+"""Repeated passages: a sparse index of all word positions, then exact windows at the edges.
+
+An index of every word position is too large for a corpus.  This one keeps the suffixes
+that start at minimisers, positions chosen by the text around them, so copies of a
+passage keep the same ones.  Every window of LENGTH words that occurs twice has such a
+suffix near its start in both places, and with it an equal head.  Where all the words
+around the heads are equal too, everything around them is repeated.  Where they differ,
+at the edges of a passage, every window of LENGTH words around the head is looked up by
+itself, so a passage is found however many other places hold a part of it.
 """
 
 from __future__ import annotations
@@ -14,19 +15,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexicast.llm.word_sets import window_hashes, word_hashes
-from lexicast.sources.tables import read_table
+from lexicast.sources.tables import fresh_dir, read_table
 
 #: Words a passage must have; words per minimiser; positions in which one is kept.
 LENGTH, GRAM, SPAN = 50, 5, 20
-#: Words on either side that a suffix carries, and words that must be equal from it on.
+#: Words on either side of a head that a window may reach, and words of a head.
 REACH = SPAN - 1
 HEAD = LENGTH - REACH
 
-COLUMNS = "route long, head long, after binary, before binary, doc_id long, position int, words int, from int, to int, other long"
+COLUMNS = "head long, around long, doc_id long, position int, from int, to int, other long"
+NOTHING = (*(np.empty(0, np.uint64),) * 2, *(np.empty(0, np.int64),) * 3)
 
 
 def _rolling(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -46,126 +48,96 @@ def minimisers(grams: np.ndarray, span: int = SPAN) -> np.ndarray:
     return np.flatnonzero(_rolling(least, span, np.maximum) == grams)
 
 
-def _suffixes(text: str | None) -> tuple[np.ndarray, ...]:
-    """Positions, heads, and the words after and before, of the kept suffixes of a text (words as bytes)."""
-    words = word_hashes(text)
-    if len(words) < LENGTH:
-        return (np.empty(0, np.int64), np.empty(0, np.uint64), *(np.empty((0, REACH), np.uint8),) * 2, 0)
-    at = minimisers(window_hashes(words, GRAM))
-    at = at[at + HEAD <= len(words)]
-    eight = window_hashes(words, 8)
-    parts = np.stack([eight[at + min(k, HEAD - 8)] for k in range(0, HEAD, 8)])
-    single = np.pad((words >> np.uint64(56)).astype(np.uint8), REACH)
-    reach = np.arange(REACH)
-    return at, _fold(parts), single[at[:, None] + REACH + HEAD + reach], single[at[:, None] + REACH - 1 - reach], len(words)
-
-
-def _fold(parts: np.ndarray) -> np.ndarray:
-    """One hash per column of several rows of hashes."""
-    out = np.zeros(parts.shape[1], np.uint64)
-    for row in parts:
-        out = (out ^ row) * np.uint64(0x9E3779B97F4A7C15)
+def _run_hashes(eight: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """The hash of the ``size`` words from each position on, made from those of eight words."""
+    out = np.zeros(len(at), np.uint64)
+    for k in range(0, size, 8):
+        out = (out ^ eight[at + min(k, size - 8)]) * np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(29)
     return out
 
 
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Length of the common beginning of each pair of rows."""
-    differ = a != b
-    return np.where(differ.any(axis=1), differ.argmax(axis=1), a.shape[1])
-
-
-def _bytes(rows: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(rows) + 1, dtype=np.int32) * REACH
-    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))])
-
-
-def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, REACH)
-
-
-class _Matches:
-    """Suffixes in sorted order with the longest match found for each."""
-
-    def __init__(self, head, after, before, doc_id, position, words):
-        self.head, self.after, self.before, self.doc_id, self.position, self.words = head, after, before, doc_id, position, words
-        self.start, self.stop, self.other = position.copy(), position.copy(), doc_id.copy()
-
-    def compare(self, distance: int) -> None:
-        """Match each suffix with the one ``distance`` places on, if both places have LENGTH equal words."""
-        a = np.flatnonzero(self.head[:-distance] == self.head[distance:])
-        b = a + distance
-        left = np.minimum(_common(self.before[a], self.before[b]), np.minimum(self.position[a], self.position[b]))
-        room = np.minimum(self.words[a] - self.position[a], self.words[b] - self.position[b]) - HEAD
-        right = np.minimum(_common(self.after[a], self.after[b]), room)
-        long = left + HEAD + right >= LENGTH
-        for x, y in ((a[long], b[long]), (b[long], a[long])):
-            start, stop = self.position[x] - left[long], self.position[x] + HEAD + right[long]
-            better = stop - start > self.stop[x] - self.start[x]
-            x, y = x[better], y[better]
-            self.start[x], self.stop[x], self.other[x] = start[better], stop[better], self.doc_id[y]
-
+def _suffixes(text: str | None, _: None = None) -> tuple[np.ndarray, ...]:
+    """Head, hash of all words around it, position, and first and end word within reach, of the kept suffixes."""
+    words = word_hashes(text)
+    if len(words) < LENGTH:
+        return NOTHING
+    at = minimisers(window_hashes(words, GRAM))
+    at = at[at + HEAD <= len(words)]
+    eight = window_hashes(np.pad(words, REACH), 8)
+    return (_run_hashes(eight, at + REACH, HEAD), _run_hashes(eight, at, HEAD + 2 * REACH), at,
+            np.maximum(at - REACH, 0), np.minimum(at + HEAD + REACH, len(words)))
 
-def _kept_suffixes(documents: DataFrame) -> DataFrame:
-    """All kept suffixes (see COLUMNS).
 
-    Of equal suffixes in one batch, all but the first two already know a match; they
-    are dealt out by document, so a passage found everywhere does not fill one task.
+def _windows(text: str | None, edges: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The windows of LENGTH words whose minimiser is one of ``edges``, in the form of ``_suffixes``."""
+    words = word_hashes(text)
+    if len(words) < LENGTH:
+        return NOTHING
+    grams = window_hashes(words, GRAM)
+    least = _rolling(grams, SPAN, np.minimum)[:len(words) - LENGTH + 1]
+    edges = edges[edges < len(grams)]
+    starts, chosen = (edges[:, None] - np.arange(SPAN)).ravel(), np.repeat(grams[edges], SPAN)
+    inside = (starts >= 0) & (starts < len(least))
+    starts, chosen = starts[inside], chosen[inside]
+    starts = np.unique(starts[least[starts] == chosen])
+    window = _run_hashes(window_hashes(words, 8), starts, LENGTH)
+    return window, window, starts, starts, starts + LENGTH
+
+
+def _places(documents: DataFrame, of) -> DataFrame:
+    """The places (see COLUMNS) that ``of`` finds in each text, given its edges if there are any.
+
+    Of equal places in one batch, all know a match already, and one is enough to meet
+    those of other batches.  The others get a head of their own, so a passage found
+    everywhere does not fill one task.
     """
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                found = [(i, *_suffixes(t.as_py())) for i, t in zip(batch.column("doc_id").to_pylist(), batch.column("text"))]
-                found = [f for f in found if len(f[1])]
-                if not found:
-                    continue
-                sizes = [len(f[1]) for f in found]
-                position, heads, after, before = (np.concatenate([f[k] for f in found]) for k in (1, 2, 3, 4))
-                ids, words = np.repeat([f[0] for f in found], sizes), np.repeat([f[5] for f in found], sizes)
-                around = np.pad(np.concatenate([after, before], axis=1), ((0, 0), (0, -2 * REACH % 8))).view(np.uint64)
-                order = np.argsort(_fold(np.stack([heads, *around.T])), kind="stable")
-                m = _Matches(*(c[order] for c in (heads, after, before, ids, position, words)))
-                m.compare(1)
-                same = np.zeros(len(order), bool)
-                same[2:] = ((m.head[2:] == m.head[:-2]) & (m.after[2:] == m.after[:-2]).all(axis=1)
-                            & (m.before[2:] == m.before[:-2]).all(axis=1) & (m.stop[2:] > m.start[2:]))
-                route = np.where(same, m.doc_id * 2654435761 + m.position, m.head.view(np.int64))
+                edges = [np.array(e.as_py()) for e in batch.column("edges")] if "edges" in batch.schema.names else [None] * len(batch)
+                found = [of(t.as_py(), e) for t, e in zip(batch.column("text"), edges)]
+                ids = np.repeat(batch.column("doc_id").to_numpy(), [len(f[0]) for f in found])
+                head, around, position, first, end = (np.concatenate(c) for c in zip(*found))
+                order = np.lexsort((ids, around))
+                head, around, position, first, end, ids = (c[order] for c in (head, around, position, first, end, ids))
+                same = around[1:] == around[:-1]
+                last, following = np.append(False, same), np.append(same, False)
+                other = np.where(last & ~(following & (np.roll(ids, 1) == ids)), np.roll(ids, 1), np.roll(ids, -1))
+                own = window_hashes(ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + position.astype(np.uint64), 1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(route), pa.array(np.where(same, 0, m.head.view(np.int64))), _bytes(m.after), _bytes(m.before),
-                     pa.array(m.doc_id), *(pa.array(c.astype(np.int32)) for c in (m.position, m.words, m.start, m.stop)), pa.array(m.other)],
+                    [pa.array(np.where(last, own, head).view(np.int64)), pa.array(around.view(np.int64)), pa.array(ids),
+                     *(pa.array(c.astype(np.int32)) for c in (position, first, end)), pa.array(other, mask=~(last | following))],
                     [c.split()[0] for c in COLUMNS.split(", ")])
 
-    return documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(keep, COLUMNS)
-
-
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare sorted suffixes with the next two; yields the places that match."""
-    def told(m: _Matches, rows: slice) -> pa.RecordBatch:
-        hit = np.flatnonzero(m.stop[rows] > m.start[rows])
-        return pa.RecordBatch.from_arrays(
-            [pa.array(m.doc_id[rows][hit]), pa.array(m.start[rows][hit].astype(np.int32)), pa.array(m.stop[rows][hit].astype(np.int32)),
-             pa.array(m.other[rows][hit])], ["doc_id", "from", "to", "other"])
-
-    last = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        c = {n: batch.column(n) for n in batch.schema.names}
-        m = _Matches(c["head"].to_numpy(), _matrix(c["after"]), _matrix(c["before"]),
-                     *(c[n].to_numpy(zero_copy_only=False).astype(np.int64) for n in ("doc_id", "position", "words")))
-        m.start, m.stop, m.other = (c[n].to_numpy(zero_copy_only=False).astype(np.int64) for n in ("from", "to", "other"))
-        if last is not None:
-            for name, values in vars(m).items():
-                setattr(m, name, np.concatenate([getattr(last, name), values]))
-        for distance in (1, 2):
-            if len(m.head) > distance:
-                m.compare(distance)
-        yield told(m, slice(0, max(0, len(m.head) - 2)))
-        last = _Matches(*(getattr(m, n)[-2:] for n in ("head", "after", "before", "doc_id", "position", "words")))
-        last.start, last.stop, last.other = m.start[-2:], m.stop[-2:], m.other[-2:]
-    if last is not None:
-        yield told(last, slice(0, None))
+    return documents.mapInArrow(find, COLUMNS)
+
+
+def _met(places: DataFrame) -> DataFrame:
+    """(doc_id, position, from, to, other, edge) of the places whose head occurs again.
+
+    ``other`` is a document with the same words around the head, another one if
+    possible, and null if there is none.  Among places with equal heads but different
+    words around them, ``edge`` marks at least one of each kind.
+    """
+    sorted_heads = Window.partitionBy("head").orderBy("around", "doc_id")
+    beside = places.select("*", *(f(c).over(sorted_heads).alias(f"{f.__name__}_{c}") for f in (F.lag, F.lead) for c in ("around", "doc_id")))
+    equal = [F.when(F.col(f"{f}_around") == F.col("around"), F.col(f"{f}_doc_id")) for f in ("lag", "lead")] + [F.col("other")]
+    edge = [F.coalesce(F.col(f"{f}_around") != F.col("around"), F.lit(False)) for f in ("lag", "lead")]
+    return beside.select("doc_id", "position", "from", "to", F.coalesce(*(F.nullif(e, F.col("doc_id")) for e in equal), *equal).alias("other"),
+                         (edge[0] | edge[1]).alias("edge")).where("edge or other is not null")
+
+
+def _matches(documents: DataFrame) -> DataFrame:
+    """(doc_id, from, to, other): word ranges that together are all windows of LENGTH words that occur again."""
+    spark, folder = documents.sparkSession, fresh_dir(documents.sparkSession, "passages")
+    documents = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    _met(_places(documents, _suffixes)).write.parquet(folder)
+    met = spark.read.parquet(folder)
+    edges = met.where("edge").groupBy("doc_id").agg(F.collect_set("position").alias("edges"))
+    windows = _met(_places(documents.join(edges, "doc_id"), _windows))
+    return met.unionByName(windows).where("other is not null").select("doc_id", "from", "to", "other")
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -176,9 +148,6 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     holds such a passage.  Words are compared with A-Z lower-cased.  Null and short
     texts have no passages; rows without an id are left out.
     """
-    suffixes = _kept_suffixes(documents).repartition("route").sortWithinPartitions("head", "after", "before", "doc_id", "position")
-    matches = suffixes.drop("route").mapInArrow(_neighbours, "doc_id long, from int, to int, other long")
-
     @F.arrow_udf("array<struct<first: int, end: int>>")
     def merge(ranges: pa.Array) -> pa.Array:
         rows = []
@@ -193,7 +162,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
         return pa.array(rows, pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())])))
 
     other = F.coalesce(F.min(F.when(F.col("other") != F.col("doc_id"), F.col("other"))), F.col("doc_id"))
-    told = matches.groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("places"), other.alias("other_doc_id"))
+    told = _matches(documents).groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("places"), other.alias("other_doc_id"))
     told = told.select("doc_id", merge("places").alias("passages"), "other_doc_id")
     words = F.aggregate("passages", F.lit(0), lambda total, p: total + p["end"] - p["first"])
     return told.select("doc_id", "passages", words.alias("repeated_words"), "other_doc_id")

@@ -41,6 +41,25 @@ def test_passages_equal_brute_force(spark):
     assert rp.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_passages_around_a_frequent_block(spark):
+    rng = random.Random(7)
+
+    def prose(n):
+        return ["w%d" % rng.randrange(10 ** 6) for _ in range(n)]
+    docs = []
+    for size in (31, 38, 45, 49):
+        for _ in range(12):
+            notice, before, after = prose(size), prose(50 - size), prose(50 - size)
+            # Two documents share the words before the notice, two those after it; many hold only the notice.
+            docs += [prose(60) + before + notice + prose(60) for _ in range(2)]
+            docs += [prose(60) + notice + after + prose(60) for _ in range(2)]
+            docs += [prose(60) + notice + prose(60) for _ in range(60)]
+    rows = [(i, " ".join(d)) for i, d in enumerate(docs)]
+    got = rp.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: {k for p in r.passages for k in range(p.first, p.end)} for r in got} == brute_passages(rows)
+    assert all(r.other_doc_id == r.doc_id ^ 1 for r in got)
+
+
 def test_minimisers_cover_every_run():
     grams = np.random.default_rng(0).integers(0, 50, 500).astype(np.uint64)
     kept = set(rp.minimisers(grams, 7).tolist())
