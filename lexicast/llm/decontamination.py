@@ -62,11 +62,31 @@ def template_windows(table: DataFrame, key: str) -> DataFrame:
             .select(key, "position", "place.window", "place.values").where("window is not null"))
 
 
+def _short_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame | None:
+    """(doc_id, item_id) of items of fewer than WINDOW words that a document holds word for word; None without such items.
+
+    With other numbers and names, so few words would be any common phrase.
+    """
+    items = benchmark.select("item_id", _words(F.lower("text")).alias("words")).where(F.size("words").between(1, WINDOW - 1))
+    sizes = sorted(r.n for r in items.select(F.size("words").alias("n")).distinct().collect())
+    if not sizes:
+        return None
+    words = documents.select("doc_id", _words(F.lower("text")).alias("words"))
+
+    def windows(n: int) -> Column:
+        starts = F.when(F.size("words") >= n, F.sequence(F.lit(1), F.size("words") - n + 1))
+        return F.coalesce(F.transform(starts, lambda at: F.xxhash64(F.slice("words", at, n))), F.array().cast("array<bigint>"))
+
+    found = words.select("doc_id", F.explode(F.array_distinct(F.concat(*map(windows, sizes)))).alias("window"))
+    return found.join(items.select("item_id", F.xxhash64("words").alias("window")), "window").select("doc_id", "item_id").distinct()
+
+
 def leaked_items(documents: DataFrame, benchmark: DataFrame, coverage: float = MIN_COVERAGE) -> DataFrame:
     """(doc_id, item_id, coverage, agreement) of the items that a document gives away.
 
     ``coverage`` is the share of the item's windows found in consistent places,
     ``agreement`` the share of its placeholder values that map to one value.
+    Items too short for a window count when all their words occur in a row, unchanged.
     Repeated rows count once.  Rows without an id are never reported.
     """
     shared_dir(documents.sparkSession)
@@ -89,8 +109,10 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, coverage: float = M
                    F.coalesce(F.avg(F.when(F.col("value").isNotNull(), F.col("same").cast("int"))), F.lit(1.0)).alias("agreement"))
               .where(F.col("agreement") >= MIN_AGREEMENT))
     covered = F.size(F.array_distinct(F.flatten(F.collect_list("positions")))) / F.first("n_windows")
-    return (places.groupBy("doc_id", "item_id").agg(covered.alias("coverage"), F.min("agreement").alias("agreement"))
-            .where(F.col("coverage") >= coverage))
+    leaks = (places.groupBy("doc_id", "item_id").agg(covered.alias("coverage"), F.min("agreement").alias("agreement"))
+             .where(F.col("coverage") >= coverage))
+    short = _short_leaks(documents.dropna(subset=["doc_id"]), benchmark.dropna(subset=["item_id"]))
+    return leaks if short is None else leaks.unionByName(short.select("*", F.lit(1.0).alias("coverage"), F.lit(1.0).alias("agreement")))
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

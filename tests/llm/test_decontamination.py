@@ -21,6 +21,15 @@ def test_finds_reparameterised_questions(spark):
     assert leaked_items(df.limit(0), items).count() == 0 == leaked_items(df, items.limit(0)).count()
 
 
+def test_finds_short_questions_word_for_word(spark):
+    # Made-up short questions.
+    items = spark.createDataFrame([(1, "What is 12 plus 5?"), (2, "Name three noble gases."), (3, ""), (4, None)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, FILLER + "What is 12 plus 5? " + FILLER), (2, "name three noble gases"), (3, "Name three gases"),
+                                  (4, None), (5, "gases"), (6, FILLER + "What is 12 plus 50?")], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in leaked_items(docs, items).collect()} == {(1, 1), (2, 2)}
+    assert {r.doc_id for r in without_leaks(docs, items).collect()} == {3, 4, 5, 6}
+
+
 def test_finds_every_whole_passage(spark, data_root):
     folder = f"{data_root}/sf0.01"
     docs = spark.read.parquet(f"{folder}/documents.parquet").where("text is not null").collect()
