@@ -28,7 +28,7 @@ from lexicast.sources.tables import fresh_dir
 #: Letters of a segment at least, and segments of a word at most.
 SEGMENT, SEGMENTS = 3, 16
 #: Characters in a tile of words, and in a block of rows that are compared at once.
-TILE_CHARS, BLOCK_CHARS = 1 << 21, 1 << 22
+TILE_CHARS, BLOCK_CHARS = 1 << 17, 1 << 22
 #: Distinct words that a task counts before it hands them on.
 COUNTED_WORDS = 400_000
 
