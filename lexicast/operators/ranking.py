@@ -119,3 +119,13 @@ def top_per_group(df: DataFrame, keys: Sequence[str], score: str, tie: str) -> D
     best = F.min(F.struct((-F.col(score)).alias("neg"), F.col(tie).alias("tie")))
     out = df.where(F.col(score).isNotNull()).groupBy(*keys).agg(best.alias("__best"))
     return out.select(*keys, F.col("__best.tie").alias(tie), (-F.col("__best.neg")).alias(score))
+
+
+def best_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
+    """The first ``k`` rows of every group by ``order``, with their rank.
+
+    For a small ``k`` Spark keeps only the first k rows of a group in every partition
+    before it shuffles, so a large group never meets in one task and is not ranked in full.
+    """
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(window)).where(F.col(rank_col) <= k)

@@ -17,7 +17,7 @@ from lexicast.functions.text import full_match, raw_tokens
 from lexicast.operators import ngrams
 from lexicast.operators.ngrams import corpus_counts, ngram_occurrences, with_tokens
 from lexicast.operators.features import reusable, salted_join
-from lexicast.operators.ranking import rank_within_groups, top_per_group
+from lexicast.operators.ranking import best_rows, top_per_group
 from lexicast.plans import prediction
 from lexicast.profiles import HEBREW_LETTERS, TextProfile, profile_from_table
 from lexicast.plans.staged import staged_prediction_build
@@ -177,10 +177,8 @@ def rejected_tokens(records: DataFrame, text_col: str, token_class: str) -> Data
 
 def predecessor_words(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """For each word, its three most frequent predecessors (count desc, then bytes asc)."""
-    bi = reusable(ngrams.bigram_counts(counts(spark, dataset_dir)))
-    pairs = bi.select(F.col("w2").alias("w"), F.col("w1").alias("prev"), "cnt")
-    ranked = rank_within_groups(pairs, ["w"], [F.col("cnt").desc(), F.col("prev").asc()])
-    return ranked.where(F.col("rank") <= 3).select("w", "prev", "cnt", "rank")
+    pairs = ngrams.bigram_counts(counts(spark, dataset_dir)).select(F.col("w2").alias("w"), F.col("w1").alias("prev"), "cnt")
+    return best_rows(pairs, ["w"], [F.col("cnt").desc(), F.col("prev").asc()], 3).select("w", "prev", "cnt", "rank")
 
 
 def dedup_corpus_records(spark: SparkSession, dataset_dir: str, output: str | None = None) -> DataFrame:
@@ -214,13 +212,21 @@ def weighted_prediction_table(spark: SparkSession, dataset_dir: str) -> DataFram
     return prediction.model_from_counts(weighted_counts(spark, dataset_dir))
 
 
+def dated_records(records: DataFrame) -> DataFrame:
+    """(year, ngram, match_count) of the well-formed corpus records."""
+    fields = corpus_weight_fields(F.col("text"))
+    return records.where(fields["ok"]).select(F.get(F.split("text", "\t"), F.lit(1)).cast("int").alias("year"),
+                                              fields["ngram"].alias("ngram"), fields["match_count"].alias("match_count"))
+
+
+def decade(year: str = "year") -> Column:
+    return (F.floor(F.col(year) / 10) * 10).cast("int").alias("decade")
+
+
 def decade_collocations(spark: SparkSession, dataset_dir: str, best: int = 100) -> DataFrame:
     """Each decade's most strongly associated word pairs; occurrences weigh their record's match count."""
     records, profile = corpus(spark, dataset_dir)
-    fields, year = corpus_weight_fields(F.col("text")), F.get(F.split("text", "\t"), F.lit(1))
-    dated = records.where(fields["ok"] & year.rlike("\\A[0-9]{4}\\z")).select(
-        (F.floor(year.cast("int") / 10) * 10).cast("int").alias("decade"), fields["ngram"].alias("ngram"),
-        fields["match_count"].alias("match_count"))
+    dated = dated_records(records).select(decade(), "ngram", "match_count")
     occ = ngram_occurrences(with_tokens(dated, "ngram", profile), weight_col="match_count", keep=("decade",))
     pairs = occ.where(F.col("n") == 2).groupBy("decade", "w1", "w2").agg(F.sum("w").alias("cnt"))
     return collocations(pairs, best)
@@ -249,8 +255,8 @@ def collocations(pairs: DataFrame, best: int) -> DataFrame:
     ratio = 2 * (cell("cnt", "first", "second") + cell("first - cnt", "first", "n - second")
                  + cell("second - cnt", "n - first", "second") + cell("n - first - second + cnt", "n - first", "n - second"))
     scored = known.select("decade", "w1", "w2", "cnt", F.round(ratio, 3).alias("llr"))
-    ranked = rank_within_groups(scored, ["decade"], [F.col("llr").desc(), F.col("w1").asc(), F.col("w2").asc()])
-    return ranked.where(F.col("rank") <= best).select("decade", "w1", "w2", "cnt", "llr", "rank")
+    ranked = best_rows(scored, ["decade"], [F.col("llr").desc(), F.col("w1").asc(), F.col("w2").asc()], best)
+    return ranked.select("decade", "w1", "w2", "cnt", "llr", "rank")
 
 
 def approx_distinct_ngrams(spark: SparkSession, dataset_dir: str) -> DataFrame:

@@ -250,7 +250,7 @@ TEXT_LINES_PREDICTION_TABLE_SQL = f"WITH {_TEXT_LINE_RECORDS}, {_GRAMS}, {_MODEL
 _WEIGHTED = r"""
 stop AS (SELECT coalesce(list(word), []) AS words FROM stop_words),
 wrecs AS (
-  SELECT TRY_CAST(split_part(text, chr(9), 3) AS BIGINT) AS w,
+  SELECT CAST(split_part(text, chr(9), 2) AS INTEGER) // 10 * 10 AS decade, TRY_CAST(split_part(text, chr(9), 3) AS BIGINT) AS w,
          list_filter(
            list_transform(regexp_split_to_array(split_part(text, chr(9), 1), '[ \t\n\r\f]+'),
                           lambda x: regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')),
@@ -331,3 +331,86 @@ SELECT w1, w2, old_w3, old_p, new_w3, new_p,
        CASE WHEN old_w3 IS NULL THEN 'new' WHEN new_w3 IS NULL THEN 'gone'
             WHEN old_w3 = new_w3 THEN 'same' ELSE 'changed' END AS change
 FROM old FULL JOIN new USING (w1, w2)"""
+
+UNSEEN_CONTEXT_SUGGESTIONS_SQL = f"""WITH {_HEBREW_RECORDS}, {_GRAMS},
+uni AS (SELECT w1 AS w, cnt FROM counts WHERE n = 1),
+unseen AS (SELECT * FROM lookup_contexts l WHERE NOT EXISTS (SELECT 1 FROM counts c WHERE c.n = 3 AND c.w1 = l.w1 AND c.w2 = l.w2)),
+asked AS (SELECT DISTINCT w2 FROM unseen),
+feat AS (
+  SELECT a.w2, u.w AS w3, u.cnt AS n1, coalesce(b.cnt, 0) AS n2, c.cnt AS c1, (SELECT cnt FROM counts WHERE n = 0) AS c0
+  FROM asked a CROSS JOIN uni u LEFT JOIN uni c ON c.w = a.w2 LEFT JOIN counts b ON b.n = 2 AND b.w1 = a.w2 AND b.w2 = u.w),
+weighted AS (SELECT *, (ln(n2 + 1) + 1) / (ln(n2 + 1) + 2) AS k2 FROM feat),
+scored AS (
+  SELECT w2, w3, CAST(CASE WHEN n2 = 0 THEN 0 ELSE 0.5 * k2 * CAST(n2 AS DOUBLE) / CAST(c1 AS DOUBLE) END
+                      + 0.5 * (1 - k2) * CAST(n1 AS DOUBLE) / CAST(c0 AS DOUBLE) AS FLOAT) AS p FROM weighted),
+best AS (SELECT *, CAST(row_number() OVER (PARTITION BY w2 ORDER BY p DESC, w3) AS INTEGER) AS rank FROM scored QUALIFY rank <= 5)
+SELECT u.context_id, u.w1, u.w2, b.w3, b.p, b.rank FROM unseen u JOIN best b ON b.w2 IS NOT DISTINCT FROM u.w2"""
+
+KEYSTROKE_SAVINGS_SQL = f"""WITH {_HEBREW_RECORDS}, {_GRAMS}, {_MODEL}, {_TEST_TRIGRAMS},
+occ AS (SELECT t.w1, t.w2, t.w3, count(*) AS occ, any_value(m.rank) AS rank
+        FROM test t LEFT JOIN model m ON m.w1 = t.w1 AND m.w2 = t.w2 AND m.w3 = t.w3 GROUP BY ALL),
+better AS (
+  SELECT o.w1, o.w2, o.w3, l.typed, count(m.w3) AS better
+  FROM (SELECT *, unnest(range(0, len(w3))) AS typed FROM occ WHERE rank IS NOT NULL) l
+  JOIN occ o ON o.w1 = l.w1 AND o.w2 = l.w2 AND o.w3 = l.w3
+  LEFT JOIN model m ON m.w1 = l.w1 AND m.w2 = l.w2 AND m.rank < l.rank AND left(m.w3, l.typed) = left(l.w3, l.typed)
+  GROUP BY ALL),
+shown AS (SELECT w1, w2, w3, min(typed) AS typed FROM better WHERE better < 3 GROUP BY ALL),
+sums AS (
+  SELECT CAST(coalesce(sum(occ), 0) AS BIGINT) AS test_trigrams, CAST(coalesce(sum(occ * len(w3)), 0) AS BIGINT) AS letters,
+         CAST(coalesce(sum(occ * coalesce(s.typed, len(w3))), 0) AS BIGINT) AS typed
+  FROM occ LEFT JOIN shown s USING (w1, w2, w3))
+SELECT *, CASE WHEN letters > 0 THEN CAST(letters - typed AS DOUBLE) / letters END AS saved_share FROM sums"""
+
+_KNESER_NEY = r"""
+tri AS (SELECT w1, w2, w3, cnt FROM counts WHERE n = 3),
+ends AS (SELECT w2, w3, count(*) AS a FROM tri GROUP BY ALL),
+last AS (SELECT w3, count(*) AS u FROM ends GROUP BY ALL),
+mid AS (SELECT w2, CAST(sum(a) AS BIGINT) AS ay, count(*) AS t FROM ends GROUP BY ALL),
+ctx AS (SELECT w1, w2, CAST(sum(cnt) AS BIGINT) AS c, count(*) AS t FROM tri GROUP BY ALL),
+d AS (
+  SELECT coalesce((SELECT count(*) FILTER (WHERE cnt = 1) / nullif(count(*) FILTER (WHERE cnt = 1) + 2 * count(*) FILTER (WHERE cnt = 2), 0) FROM tri), 0) AS d3,
+         coalesce((SELECT count(*) FILTER (WHERE a = 1) / nullif(count(*) FILTER (WHERE a = 1) + 2 * count(*) FILTER (WHERE a = 2), 0) FROM ends), 0) AS d2,
+         (SELECT sum(u) FROM last) AS un),
+lower_order AS (
+  SELECT e.w2, e.w3, (e.a - d.d2 + d.d2 * m.t * l.u / d.un) / m.ay AS q
+  FROM ends e JOIN last l USING (w3) JOIN mid m USING (w2), d),
+kn AS (
+  SELECT w1, w2, w3, (t.cnt - d.d3 + d.d3 * x.t * o.q) / x.c AS p, o.q, x.c, d.d3 * x.t / x.c AS g
+  FROM tri t JOIN lower_order o USING (w2, w3) JOIN ctx x USING (w1, w2), d)"""
+KNESER_NEY_PREDICTION_TABLE_SQL = f"""WITH {_HEBREW_RECORDS}, {_GRAMS}, {_KNESER_NEY},
+stored AS (SELECT w1, w2, w3, CAST(p AS FLOAT) AS p FROM kn)
+SELECT *, CAST(row_number() OVER (PARTITION BY w1, w2 ORDER BY p DESC, w3) AS INTEGER) AS rank FROM stored"""
+PRUNED_PREDICTION_TABLE_SQL = f"""WITH {_HEBREW_RECORDS}, {_GRAMS}, {_KNESER_NEY},
+r AS (SELECT *, 1 - sum(q) OVER (PARTITION BY w1, w2) AS r FROM kn),
+v AS (SELECT *, (g * r + p) / (r + q) AS v FROM r),
+judged AS (SELECT *, c * (p * ln(p / (v * q)) + CASE WHEN g * r = 0 THEN 0 ELSE g * r * ln(g / v) END) < 10 AS goes FROM v),
+b AS (SELECT *, coalesce((g * r + sum(p) FILTER (WHERE goes) OVER h) / (r + sum(q) FILTER (WHERE goes) OVER h), g) AS backoff
+      FROM judged WINDOW h AS (PARTITION BY w1, w2))
+SELECT w1, w2, w3, CAST(p AS FLOAT) AS p, backoff FROM b WHERE NOT goes"""
+
+MEANING_CHANGE_BY_DECADE_SQL = f"""WITH {_WEIGHTED},
+tok AS (SELECT decade, w, t, unnest(range(1, len(t) + 1)) AS i FROM wrecs),
+pairs AS (SELECT decade, w, t[i] AS word, i, t, unnest(range(1, len(t) + 1)) AS j FROM tok),
+m AS (SELECT decade, word, t[j] AS x, CAST(sum(w) AS DOUBLE) AS m FROM pairs WHERE i <> j GROUP BY ALL HAVING sum(w) > 0),
+own AS (SELECT decade, word, sum(m) AS m FROM m GROUP BY ALL),
+total AS (SELECT decade, sum(m) AS m FROM own GROUP BY ALL),
+v AS (
+  SELECT m.decade, m.word, m.x, greatest(ln(m.m * t.m / (a.m * b.m)), 0) AS v
+  FROM m JOIN own a ON a.decade = m.decade AND a.word = m.word JOIN own b ON b.decade = m.decade AND b.word = m.x
+  JOIN total t ON t.decade = m.decade),
+size AS (SELECT decade, word, sqrt(sum(v * v)) AS s FROM v GROUP BY ALL),
+dot AS (SELECT a.decade, a.word, sum(a.v * b.v) AS d FROM v a JOIN v b ON b.decade = a.decade - 10 AND b.word = a.word AND b.x = a.x GROUP BY ALL)
+SELECT a.word, a.decade, CASE WHEN a.s > 0 AND b.s > 0 THEN least(coalesce(d.d, 0) / (a.s * b.s), 1) END AS similarity
+FROM size a JOIN size b ON b.decade = a.decade - 10 AND b.word = a.word LEFT JOIN dot d ON d.decade = a.decade AND d.word = a.word"""
+
+DATE_TEXT_FILES_SQL = f"""WITH {_WEIGHTED}, {_TEST_TRIGRAMS},
+used AS (SELECT decade, word, CAST(sum(w) AS BIGINT) AS n FROM (SELECT decade, w, unnest(t) AS word FROM wrecs) GROUP BY ALL HAVING sum(w) > 0),
+sizes AS (SELECT decade, sum(n) + (SELECT count(DISTINCT word) FROM used) AS size FROM used GROUP BY ALL),
+found AS (SELECT file_name, word FROM (SELECT file_name, unnest(t) AS word FROM tl) WHERE word IN (SELECT word FROM used)),
+scored AS (
+  SELECT f.file_name, s.decade, count(*) AS tokens, round(avg(ln((coalesce(u.n, 0) + 1) / s.size)), 9) AS score
+  FROM found f CROSS JOIN sizes s LEFT JOIN used u ON u.decade = s.decade AND u.word = f.word GROUP BY ALL),
+best AS (SELECT * FROM scored QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY score DESC, decade) = 1)
+SELECT f.file_name, CAST(coalesce(b.tokens, 0) AS BIGINT) AS tokens, b.decade, b.score
+FROM (SELECT DISTINCT file_name FROM text_lines) f LEFT JOIN best b USING (file_name)"""

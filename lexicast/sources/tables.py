@@ -49,6 +49,17 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/lexicast/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """The same rows, read back from a new folder under the shared one.
+
+    For results that several later steps read: their plans start from files, so they stay
+    small, and a lost executor costs no work before this point.
+    """
+    folder = fresh_dir(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def local_path(path: str) -> str | None:
     """The local file system path of ``path``, or None for other file systems."""
     if path.startswith("file:"):

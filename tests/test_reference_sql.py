@@ -5,14 +5,15 @@ import math
 import duckdb
 import pytest
 
-from lexicast.plans import corpus_jobs, file_jobs, reference_sql, text_jobs
+from lexicast.plans import corpus_jobs, file_jobs, history_jobs, model_jobs, reference_sql, suggestion_jobs, text_jobs
 
-TABLES = ["ngram_records", "text_lines", "stop_words", "count_lines", "feature_lines", "model_lines", "documents"]
+TABLES = ["ngram_records", "text_lines", "stop_words", "count_lines", "feature_lines", "model_lines", "documents",
+          "lookup_contexts"]
 NAMES = sorted(n[:-4].lower() for n in dir(reference_sql) if n.endswith("_SQL") and not n.startswith("_"))
 
 
 def job(name):
-    for module in (corpus_jobs, file_jobs, text_jobs):
+    for module in (corpus_jobs, file_jobs, text_jobs, suggestion_jobs, model_jobs, history_jobs):
         if hasattr(module, name):
             return getattr(module, name)
     raise LookupError(name)
