@@ -33,8 +33,11 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Text per recursive query, in characters, and pieces remembered per worker process.
 CHUNK_CHARS = 4_000_000
 REMEMBERED_PIECES = 500_000
-#: The query takes a round per merge of a piece; longer pieces (runs of one sign, mostly) go to a heap.
-LONG_PIECE = 400
+#: Bytes of pieces in one recursive query, which bounds its memory whatever the script.
+QUERY_BYTES = 1_000_000
+#: The query takes a round per merge of a piece, so long pieces are cut where no token can cross.
+#: What can't be cut (runs of one sign, mostly) goes to a heap if it is longer than this.
+CUT_BYTES, LONG_PIECE = 48, 400
 
 MERGE_PIECES = """
 WITH RECURSIVE state(piece, pos, token) USING KEY (piece, pos) AS (
@@ -96,17 +99,64 @@ class PieceCoder:
             self.known.clear()
             new = sorted(pieces)
         raw = [p.encode() for p in new]
-        ids = {i: [self.ranks[b]] if b in self.ranks else merge_long(b, self.ranks)
-               for i, b in enumerate(raw) if b in self.ranks or len(b) > LONG_PIECE}
-        rest = [i for i in range(len(raw)) if i not in ids]
-        if rest:
-            single = np.array([self.ranks[bytes([b])] for b in range(256)])
-            flat = single[np.frombuffer(b"".join([raw[i] for i in rest]), np.uint8)]
-            self.database.register("bytes_of_pieces", _rows(rest, [len(raw[i]) for i in rest], flat))
-            ids.update(self.database.execute(MERGE_PIECES).fetchall())
-        self.database.register("ids", _rows(list(ids), list(map(len, ids.values())), list(chain.from_iterable(ids.values()))))
-        for i, decoded in self.database.execute(DECODE).fetchall():
-            self.known[new[i]] = (ids[i], ",".join(map(str, ids[i])), bytes.fromhex(decoded))
+        parts = [[b] if b in self.ranks else self.cut(b) for b in raw]
+        coded = {b: [self.ranks[b]] for b in raw if b in self.ranks}
+        waiting, size = [], 0
+        for part in sorted(set(chain.from_iterable(parts)) - coded.keys()):
+            if len(part) > LONG_PIECE:
+                coded[part] = merge_long(part, self.ranks)
+                continue
+            waiting.append(part)
+            size += len(part)
+            if size > QUERY_BYTES:
+                coded.update(self._merge(waiting))
+                waiting, size = [], 0
+        if waiting:
+            coded.update(self._merge(waiting))
+        decoded = self._decode(coded)
+        for piece, held in zip(new, parts):
+            ids = coded[held[0]] if len(held) == 1 else [i for part in held for i in coded[part]]
+            self.known[piece] = (ids, ",".join(map(str, ids)), b"".join([decoded[part] for part in held]))
+
+    def cut(self, raw: bytes) -> list[bytes]:
+        """Cut a long piece where no token can lie on both sides, so that its parts merge like the whole."""
+        parts, start, at = [], 0, CUT_BYTES
+        while at < len(raw) - CUT_BYTES:
+            if self._joins(raw, at):
+                at += 1
+            else:
+                parts.append(raw[start:at])
+                start, at = at, at + CUT_BYTES
+        return [*parts, raw[start:]]
+
+    def _joins(self, raw: bytes, at: int) -> bool:
+        """Whether a token that ends at ``at`` and one that starts there can merge."""
+        right = [r for size in range(1, self.longest) if (r := raw[at:at + size]) in self.ranks]
+        return any(left + r in self.ranks for size in range(1, self.longest)
+                   if (left := raw[max(0, at - size):at]) in self.ranks for r in right)
+
+    @cached_property
+    def longest(self) -> int:
+        return max(map(len, self.ranks), default=0)
+
+    def _merge(self, parts: list[bytes]) -> dict[bytes, list[int]]:
+        """The ids of short pieces, by the recursive query."""
+        single = np.array([self.ranks[bytes([b])] for b in range(256)])
+        flat = single[np.frombuffer(b"".join(parts), np.uint8)]
+        self.database.register("bytes_of_pieces", _rows(list(range(len(parts))), list(map(len, parts)), flat))
+        return {parts[i]: ids for i, ids in self.database.execute(MERGE_PIECES).fetchall()}
+
+    def _decode(self, coded: dict[bytes, list[int]]) -> dict[bytes, bytes]:
+        """The bytes that the ids stand for, in queries of bounded size."""
+        found, keys, start, size = {}, list(coded), 0, 0
+        for stop, key in enumerate(keys, 1):
+            size += len(coded[key])
+            if size > QUERY_BYTES or stop == len(keys):
+                ids = [coded[k] for k in keys[start:stop]]
+                self.database.register("ids", _rows(list(range(start, stop)), list(map(len, ids)), list(chain.from_iterable(ids))))
+                found.update((keys[i], bytes.fromhex(text)) for i, text in self.database.execute(DECODE).fetchall())
+                start, size = stop, 0
+        return found
 
     def encode(self, texts: list[str | None]) -> Iterator[list[tuple[list[int], str, bytes]]]:
         """Per text, its pieces as (ids, ids as text, decoded bytes); null texts are empty."""

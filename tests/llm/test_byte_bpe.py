@@ -1,3 +1,4 @@
+import hashlib
 import os
 import random
 
@@ -41,3 +42,18 @@ def test_long_pieces_merge_like_short_ones(ranks):
 
 def test_empty_table(spark, ranks):
     assert byte_bpe.token_digests(spark.createDataFrame([], "doc_id long, text string"), ranks).collect() == []
+
+
+def test_digests_of_texts_without_spaces(spark, ranks):
+    """Made-up Chinese and mixed runs, in many texts and in one, against tiktoken."""
+    known = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(9)
+    texts = ["".join(map(chr, rng.choices(range(0x4E00, 0x9FA5), k=1500))) for _ in range(800)]
+    texts += ["".join(texts[:200]), "".join(rng.choices("的一是不了人我在有他", k=5000)), "".join(rng.choices("abcdefghi", k=9000)), None, ""]
+    rows = byte_bpe.token_digests(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), ranks).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        ids = known.encode_ordinary(texts[row.doc_id] or "")
+        assert row.n_tokens == len(ids)
+        assert row.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert row.decoded_sha256 == hashlib.sha256((texts[row.doc_id] or "").encode()).hexdigest()
