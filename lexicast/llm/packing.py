@@ -19,7 +19,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
 from lexicast.sources.tables import read_table
@@ -37,7 +38,7 @@ END = 2
 #: Examples that wait for a place, and rows handed on at once.
 WINDOW, ROWS = 1024, 2000
 #: Characters whose words are encoded together, and words remembered per worker process.
-CHUNK_CHARS, REMEMBERED_WORDS = 8_000_000, 1_000_000
+CHUNK_CHARS, REMEMBERED_WORDS = 2_000_000, 400_000
 #: A control character, which is a token of its own when it stands alone.
 MARK = "\x01"
 
@@ -50,17 +51,9 @@ class WordCoder:
     """
 
     def __init__(self, vocabulary: str):
-        self.vocabulary, self.known = vocabulary, {}
-
-    def __reduce__(self):
-        return WordCoder, (self.vocabulary,)
-
-    @cached_property
-    def tokenizer(self) -> Tokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        found = Tokenizer.from_str(self.vocabulary)
-        found.encode_special_tokens = True
-        return found
+        self.tokenizer, self.known = Tokenizer.from_str(vocabulary), {}
+        self.tokenizer.encode_special_tokens = True
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text; the new words of many texts are encoded together."""
@@ -94,17 +87,23 @@ class WordCoder:
                 start = end + 1
 
 
+@lru_cache(maxsize=1)
+def word_coder(vocabulary: str) -> WordCoder:
+    """One coder per worker process, however many queries it serves."""
+    return WordCoder(vocabulary)
+
+
 def with_token_ids(documents: DataFrame, vocabulary: str, end: int = END) -> DataFrame:
     """Add ``token_ids``, the ids of ``text`` and then ``end``; null and empty texts have only ``end``.
 
     ``vocabulary`` is the content of a tokenizer's JSON file.
     """
-    coder = documents.sparkSession.sparkContext.broadcast(WordCoder(vocabulary))
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         tail = np.array([end], "<u4").tobytes()
-        found = [ids + tail for ids in coder.value.encode(text.as_py() for text in texts)]
+        found = [ids + tail for ids in word_coder(shared.value).encode(text.as_py() for text in texts)]
         ends = np.cumsum([0, *(len(f) // 4 for f in found)])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
@@ -211,7 +210,7 @@ def packed(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
     give no rows; rows that share a doc_id are separate examples; other columns are left out.
     """
     with_loss = "bears_loss" in examples.columns
-    kind = examples.schema["doc_id"].dataType.simpleString()
+    kind, id_type = examples.schema["doc_id"].dataType.simpleString(), to_arrow_type(examples.schema["doc_id"].dataType)
     columns = ["doc_id", "start", "token_ids", "doc_tokens", "sequence_id", "offset"]
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
@@ -222,7 +221,8 @@ def packed(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
                     continue
                 mask = batch.column(2)[i].values if with_loss else None
                 bears = np.ones(len(ids), bool) if mask is None else np.array(mask.to_pylist(), bool)
-                yield Piece(batch.column(0)[i], ids.to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(bears)]))
+                # Copied, so that a waiting piece doesn't keep its whole batch in memory.
+                yield Piece(batch.column(0)[i].as_py(), np.array(ids), np.concatenate([[0], np.cumsum(bears)]))
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[Piece, int, int]]]:
         packer = Packer(limits)
@@ -250,7 +250,7 @@ def packed(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
         examples, starts, ids, sizes, numbers, offsets = zip(*rows)
         ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
         return pa.RecordBatch.from_arrays(
-            [pa.array([e.as_py() for e in examples], examples[0].type), pa.array(starts, pa.int64()),
+            [pa.array(examples, id_type), pa.array(starts, pa.int64()),
              pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids), pa.int32())),
              *(pa.array(c, pa.int64()) for c in (sizes, numbers, offsets))], columns)
 
