@@ -83,14 +83,12 @@ def ngram_occurrences(records: DataFrame, tokens_col: str = "tokens", weight_col
 def count_ngrams(records: DataFrame, tokens_col: str = "tokens", weight_col: str | None = None) -> DataFrame:
     """Mixed-order counts with the n = 0 total, from records with a token array.
 
-    A zero-weight seed row guarantees the total row exists (0) for an empty
-    corpus; rows with a zero sum other than the total are dropped.
+    A zero-weight seed row guarantees the total row exists (0) for an empty corpus.
     """
     occ = ngram_occurrences(records, tokens_col, weight_col, with_total=True)
     spark = records.sparkSession
     seed = spark.createDataFrame([(0, None, None, None, 0)], "n int, w1 string, w2 string, w3 string, w bigint")
-    counts = occ.unionByName(seed).groupBy(*KEY).agg(F.sum("w").alias("cnt"))
-    return counts.where((F.col("n") == 0) | (F.col("cnt") != 0))
+    return occ.unionByName(seed).groupBy(*KEY).agg(F.sum("w").alias("cnt"))
 
 
 def corpus_counts(records: DataFrame, text_col: str, profile: TextProfile, weight_col: str | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ fields are tokens too, and fail the letter rule); null text gives no tokens.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from lexicast.plans import prediction
 from lexicast.profiles import HEBREW_LETTERS, TextProfile, profile_from_table
 from lexicast.plans.staged import staged_prediction_build
 from lexicast.sources import tsv
-from lexicast.sources.tables import fresh_dir, read_table, spread
+from lexicast.sources.tables import fresh_dir, read_table, spread, written
 
 
 def corpus(spark: SparkSession, dataset_dir: str) -> tuple[DataFrame, TextProfile]:
@@ -208,8 +210,8 @@ def weighted_ngram_counts(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 
 def weighted_prediction_table(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    """Ranked next-word table from match-count-weighted counts."""
-    return prediction.model_from_counts(weighted_counts(spark, dataset_dir))
+    """Ranked next-word table from match-count-weighted counts; n-grams that weigh nothing are left out."""
+    return prediction.model_from_counts(weighted_counts(spark, dataset_dir).where((F.col("n") == 0) | (F.col("cnt") > 0)))
 
 
 def dated_records(records: DataFrame) -> DataFrame:
@@ -271,11 +273,26 @@ def approx_distinct_ngrams(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 def heavy_hitter_trigrams(spark: SparkSession, dataset_dir: str, share: float = 0.001) -> DataFrame:
     """Trigrams holding at least ``share`` of all trigram occurrences, with their counts."""
-    c = reusable(counts(spark, dataset_dir))
-    tri = ngrams.trigram_counts(c)
-    occurrences = tri.agg(F.coalesce(F.sum("cnt"), F.lit(0))).first()[0]
-    return (tri.where(F.col("cnt") >= F.lit(share * occurrences))
-            .select("w1", "w2", "w3", F.col("cnt").cast("double").alias("est_count")))
+    records, profile = corpus(spark, dataset_dir)
+    occ = ngram_occurrences(with_tokens(records.select("text"), "text", profile)).where(F.col("n") == 3)
+    return frequent_trigrams(occ.select("w1", "w2", "w3"), share)
+
+
+def frequent_trigrams(occurrences: DataFrame, share: float) -> DataFrame:
+    """(w1, w2, w3, est_count) of the trigrams that make up at least ``share`` of the rows.
+
+    A sketch of frequent items, merged from all tasks, names the candidates: at most
+    ``2 / share``, and none too few, as its error is far below ``share``.  Only these are
+    then counted exactly, so rare trigrams are never shuffled.
+    """
+    most = math.ceil(2 / share)
+    found = occurrences.agg(F.count("*").alias("rows"), F.expr(f"approx_top_k(concat_ws(' ', w1, w2, w3), {most}, {8 * most})").alias("top"))
+    found = written(found, "frequent-trigrams")
+    rows = found.first()["rows"]
+    words = F.split("item.item", " ")
+    candidates = found.select(F.explode("top").alias("item")).select(*[F.get(words, F.lit(i)).alias(f"w{i + 1}") for i in range(3)])
+    return (occurrences.join(F.broadcast(candidates), ["w1", "w2", "w3"]).groupBy("w1", "w2", "w3")
+            .agg(F.count("*").cast("double").alias("est_count")).where(F.col("est_count") >= share * rows))
 
 
 def context_fanout_quantiles(spark: SparkSession, dataset_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lexicast.operators import smoothing
-from lexicast.operators.ngrams import trigram_counts
+from lexicast.operators import word_classes as classing
+from lexicast.operators.ngrams import bigram_counts, trigram_counts, unigram_counts
 from lexicast.plans import corpus_jobs
-from lexicast.sources.tables import fresh_dir
+from lexicast.sources.tables import fresh_dir, written
 
 
 def kneser_ney_prediction_table(spark: SparkSession, dataset_dir: str) -> DataFrame:
@@ -24,3 +25,9 @@ def pruned_prediction_table(spark: SparkSession, dataset_dir: str, limit: float
     kept, lower = smoothing.pruned_model(trigram_counts(corpus_jobs.counts(spark, dataset_dir)), limit)
     lower.write.mode("errorifexists").parquet(output or fresh_dir(spark, "lower-order-scores"))
     return kept
+
+
+def word_classes(spark: SparkSession, dataset_dir: str, classes: int = 100) -> DataFrame:
+    """The corpus vocabulary in classes of words that occur next to similar words."""
+    counts = written(corpus_jobs.counts(spark, dataset_dir), "counts")
+    return classing.word_classes(unigram_counts(counts).withColumnRenamed("w1", "word"), bigram_counts(counts), classes)

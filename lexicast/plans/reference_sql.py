@@ -264,11 +264,13 @@ wgrams AS (
   UNION ALL SELECT 2, t[i], t[i + 1], NULL, w FROM wpos WHERE i + 1 <= len(t)
   UNION ALL SELECT 3, t[i], t[i + 1], t[i + 2], w FROM wpos WHERE i + 2 <= len(t)),
 counts AS (
-  SELECT CAST(n AS INTEGER) AS n, w1, w2, w3, CAST(sum(w) AS BIGINT) AS cnt FROM wgrams GROUP BY ALL HAVING sum(w) <> 0
+  SELECT CAST(n AS INTEGER) AS n, w1, w2, w3, CAST(sum(w) AS BIGINT) AS cnt FROM wgrams GROUP BY ALL
   UNION ALL
   SELECT 0, NULL, NULL, NULL, CAST(coalesce(sum(len(t) * w), 0) AS BIGINT) FROM wrecs)"""
 WEIGHTED_NGRAM_COUNTS_SQL = f"WITH {_WEIGHTED}\nSELECT * FROM counts"
-WEIGHTED_PREDICTION_TABLE_SQL = f"WITH {_WEIGHTED}, {_MODEL}\nSELECT * FROM model"
+WEIGHTED_PREDICTION_TABLE_SQL = f"""WITH {_WEIGHTED.replace("counts AS", "all_counts AS")},
+counts AS (SELECT * FROM all_counts WHERE n = 0 OR cnt > 0), {_MODEL}
+SELECT * FROM model"""
 
 CORPUS_RECORD_VALIDATION_SQL = r"""
 WITH f AS (
