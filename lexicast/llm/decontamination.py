@@ -2,10 +2,15 @@
 
 Numbers, units and names become typed placeholders, so a re-parameterised question has
 the same template as the original.  Windows of eight template words are hash-joined
-with those of the benchmark.  A place where windows match counts only if its slots are
-consistent: one value of the benchmark always stands for one value of the document.
-Documents leak an item when such places cover enough of it.  Everything is DataFrame
-expressions; texts are never shuffled, only matching windows are.
+with those of the benchmark.  A window of mostly placeholders says nothing about a text,
+so it keeps its original words: tables of other numbers match nothing.  A place where
+windows match counts only if its slots are consistent: one value of the benchmark always
+stands for one value of the document.  Documents leak an item when such places cover
+enough of it.  Items shorter than a window are looked up as whole sentences.
+
+Everything is DataFrame expressions.  Window hashes alone tell which documents share a
+window with the benchmark; slots are worked out for those only, and texts are not shuffled
+as long as Spark can broadcast the ids of these documents.
 """
 
 from __future__ import annotations
@@ -13,13 +18,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicast.sources.tables import read_table, shared_dir
+from lexicast.sources.tables import read_table, written
 
 WINDOW = 8
+#: A window needs so many ordinary words to be compared as a template.
+ORDINARY = 4
+#: An item of fewer words is a common phrase: only a text that says nothing else gives it away.
+PHRASE = 4
 MIN_COVERAGE = 0.5
 MIN_AGREEMENT = 0.85
-#: Window tables up to this size are sent to all executors; larger ones are joined by shuffle.
-BROADCAST_BYTES = 32 << 20
 
 UNITS = ("mm|cm|km|m|mg|g|kg|t|ml|l|s|sec|seconds?|min|minutes?|h|hours?|days?|weeks?|months?|years?|meters?|metres?|miles?"
          "|feet|inches|liters?|litres?|grams?|kilograms?|pounds?|dollars?|euros?|cents?|percent|degrees?|%|€|\\$|°C|°F")
@@ -43,42 +50,67 @@ def _typed(words: Column) -> Column:
         (i > 0) & w.rlike(rf"^(?:{UNITS})$") & F.get(words, i - 1).rlike(number), "<unit>").otherwise(w))
 
 
-def template_windows(table: DataFrame, key: str) -> DataFrame:
-    """(key, position, window, values): the hash of every window of eight template words.
+def _templates(table: DataFrame, key: str) -> DataFrame:
+    """(key, template, words): template words and, for texts with placeholders, the original ones (else null)."""
+    named = table.select(F.col(key), _words(_named(F.col("text"))).alias("named"), "text")
+    typed = named.select(key, F.when(F.col("text").rlike(r"\d"), _typed(F.col("named"))).otherwise(F.col("named")).alias("template"), "text")
+    return typed.select(key, "template", F.when(F.array_join("template", " ").contains("<"), _words(F.lower("text"))).alias("words"))
 
-    ``values`` has the original word behind each placeholder and null for other
-    words; it is null for texts without placeholders.  Null texts and texts of fewer
-    than eight words have no windows.
-    """
-    words = table.select(F.col(key), _words(_named(F.col("text"))).alias("named"), "text")
-    words = words.select(key, F.when(F.col("text").rlike(r"\d"), _typed(F.col("named"))).otherwise(F.col("named")).alias("template"), "text")
-    slots = F.zip_with("template", _words(F.col("text")), lambda t, word: F.when(t.startswith("<"), word))
-    words = words.select(key, "template", F.when(F.array_join("template", " ").contains("<"), slots).alias("slots"))
-    starts = F.when(F.size("template") >= WINDOW, F.sequence(F.lit(1), F.size("template") - WINDOW + 1))
-    places = F.transform(starts, lambda at: F.struct(
-        F.xxhash64(F.slice("template", at, WINDOW)).alias("window"), F.slice("slots", at, WINDOW).alias("values")))
+
+def _starts(words: str, size: int = WINDOW) -> Column:
+    return F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - size + 1))
+
+
+def _window_hash(at: Column) -> Column:
+    """The hash of a window's template, or of its original words where few words are ordinary."""
+    template = F.slice("template", at, WINDOW)
+    vague = F.size(F.filter(template, lambda w: w.startswith("<"))) > WINDOW - ORDINARY
+    return F.xxhash64(F.when(F.col("words").isNotNull() & vague, F.slice("words", at, WINDOW)).otherwise(template))
+
+
+def window_hashes(table: DataFrame, key: str) -> DataFrame:
+    """(key, window): the hashes of all windows of a text.  Null texts and texts of fewer than eight words have none."""
+    hashes = F.transform(_starts("template"), _window_hash)
     # The outer form keeps Spark from working out all windows once more to see whether there are any.
-    return (words.select(key, F.posexplode_outer(places).alias("position", "place"))
+    return _templates(table, key).select(key, F.explode_outer(hashes).alias("window")).where("window is not null")
+
+
+def template_windows(table: DataFrame, key: str) -> DataFrame:
+    """(key, position, window, values): every window's hash and the original word behind each placeholder (else null)."""
+    slots = F.zip_with("template", "words", lambda t, word: F.when(t.startswith("<"), word))
+    told = _templates(table, key).withColumn("slots", F.when(F.col("words").isNotNull(), slots))
+    places = F.transform(_starts("template"), lambda at: F.struct(_window_hash(at).alias("window"), F.slice("slots", at, WINDOW).alias("values")))
+    return (told.select(key, F.posexplode_outer(places).alias("position", "place"))
             .select(key, "position", "place.window", "place.values").where("window is not null"))
 
 
+def _sentences(text: Column) -> Column:
+    """The sentences, lines and quotations of a text in lower case, without punctuation."""
+    parts = F.split(F.lower(text), r"[.!?:;\n\r\"()]+")
+    return F.array_remove(F.transform(parts, lambda part: F.array_join(_words(part), " ")), "")
+
+
 def _short_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame | None:
-    """(doc_id, item_id) of items of fewer than WINDOW words that a document holds word for word; None without such items.
+    """(doc_id, item_id) of items of fewer than WINDOW words whose sentences a document holds word for word; None without such items.
 
-    With other numbers and names, so few words would be any common phrase.
+    With other numbers and names, or within a longer sentence, so few words would be any common phrase.
     """
-    items = benchmark.select("item_id", _words(F.lower("text")).alias("words")).where(F.size("words").between(1, WINDOW - 1))
-    sizes = sorted(r.n for r in items.select(F.size("words").alias("n")).distinct().collect())
+    n_words = F.size(_words(F.lower("text")))
+    items = (benchmark.where(n_words.between(1, WINDOW - 1))
+             .select("item_id", _sentences(F.col("text")).alias("sentences"), (n_words < PHRASE).alias("phrase")).where(F.size("sentences") > 0))
+    sizes = sorted(r.n for r in items.select(F.size("sentences").alias("n")).distinct().collect())
     if not sizes:
         return None
-    words = documents.select("doc_id", _words(F.lower("text")).alias("words"))
+    told = documents.select("doc_id", _sentences(F.col("text")).alias("sentences"))
 
     def windows(n: int) -> Column:
-        starts = F.when(F.size("words") >= n, F.sequence(F.lit(1), F.size("words") - n + 1))
-        return F.coalesce(F.transform(starts, lambda at: F.xxhash64(F.slice("words", at, n))), F.array().cast("array<bigint>"))
+        found = F.transform(_starts("sentences", n), lambda at: F.struct(
+            F.xxhash64(F.slice("sentences", at, n)).alias("window"), (F.size("sentences") == n).alias("whole")))
+        return F.coalesce(found, F.array().cast("array<struct<window: bigint, whole: boolean>>"))
 
-    found = words.select("doc_id", F.explode(F.array_distinct(F.concat(*map(windows, sizes)))).alias("window"))
-    return found.join(items.select("item_id", F.xxhash64("words").alias("window")), "window").select("doc_id", "item_id").distinct()
+    found = told.select("doc_id", F.explode(F.array_distinct(F.concat(*map(windows, sizes)))).alias("place")).select("doc_id", "place.*")
+    return (found.join(written(items.select("item_id", "phrase", F.xxhash64("sentences").alias("window")), "short-items"), "window")
+            .where("whole or not phrase").select("doc_id", "item_id").distinct())
 
 
 def leaked_items(documents: DataFrame, benchmark: DataFrame, coverage: float = MIN_COVERAGE) -> DataFrame:
@@ -86,17 +118,19 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, coverage: float = M
 
     ``coverage`` is the share of the item's windows found in consistent places,
     ``agreement`` the share of its placeholder values that map to one value.
-    Items too short for a window count when all their words occur in a row, unchanged.
+    Items too short for a window count when their sentences occur in a row, unchanged,
+    and those of fewer than four words only when they are the whole text.
     Repeated rows count once.  Rows without an id are never reported.
     """
-    shared_dir(documents.sparkSession)
-    items = template_windows(benchmark.dropna(subset=["item_id"]), "item_id").select(
+    documents, benchmark = documents.dropna(subset=["doc_id"]), benchmark.dropna(subset=["item_id"])
+    items = template_windows(benchmark, "item_id").select(
         "item_id", F.col("position").alias("item_position"), "window", F.col("values").alias("item_values"))
     sizes = items.groupBy("item_id").agg(F.countDistinct("item_position").alias("n_windows"))
-    items = items.join(sizes, "item_id").checkpoint()
-    size = items.agg(F.sum(64 + F.coalesce(F.length(F.array_join("item_values", " ")), F.lit(0)) * 4)).first()[0] or 0
-    found = template_windows(documents.dropna(subset=["doc_id"]), "doc_id").join(
-        F.broadcast(items) if size <= BROADCAST_BYTES else items, "window")
+    # Written, so that Spark knows the sizes and broadcasts what is small.
+    items = written(items.join(sizes, "item_id"), "benchmark-windows")
+    touched = written(window_hashes(documents, "doc_id").join(items.select("window").distinct(), "window", "left_semi")
+                      .select("doc_id").distinct(), "touched-documents")
+    found = template_windows(documents.select("doc_id", "text").join(touched, "doc_id", "left_semi"), "doc_id").join(items, "window")
 
     slots = F.filter(F.arrays_zip("item_values", "values"), lambda s: s["item_values"].isNotNull())
     place = ["doc_id", "item_id", "n_windows", "shift"]
@@ -111,14 +145,14 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, coverage: float = M
     covered = F.size(F.array_distinct(F.flatten(F.collect_list("positions")))) / F.first("n_windows")
     leaks = (places.groupBy("doc_id", "item_id").agg(covered.alias("coverage"), F.min("agreement").alias("agreement"))
              .where(F.col("coverage") >= coverage))
-    short = _short_leaks(documents.dropna(subset=["doc_id"]), benchmark.dropna(subset=["item_id"]))
+    short = _short_leaks(documents, benchmark)
     return leaks if short is None else leaks.unionByName(short.select("*", F.lit(1.0).alias("coverage"), F.lit(1.0).alias("agreement")))
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that give no benchmark item away, with all their columns."""
     leaks = leaked_items(documents.select("doc_id", "text"), benchmark).select("doc_id").distinct()
-    return documents.join(leaks, "doc_id", "left_anti")
+    return documents.join(written(leaks, "leaks"), "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in documents.columns))
 
 
 def benchmark_leaks(spark: SparkSession, dataset_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-from lexicast.llm.decontamination import benchmark_leaks, leaked_items, without_leaks
+import random
+
+from lexicast.llm.decontamination import (
+    MIN_AGREEMENT, MIN_COVERAGE, ORDINARY, WINDOW, benchmark_leaks, leaked_items, without_leaks,
+)
 
 #: Made-up exam questions.
 ITEMS = [(1, "Today Anna buys 12 apples for 3 dollars. Later Anna sells 5 apples to her friend Peter and keeps the rest."),
@@ -30,6 +34,60 @@ def test_finds_short_questions_word_for_word(spark):
     assert {r.doc_id for r in without_leaks(docs, items).collect()} == {3, 4, 5, 6}
 
 
+def test_common_phrases_and_number_tables_are_no_leaks(spark):
+    # Made-up items and documents.
+    items = spark.createDataFrame([(1, "True"), (2, "Find the median of 3 5 8 13 21 34 55 89 144 233"), (3, "1 2 4 8 16 32 64 128 256"),
+                                   (4, "Is it right?")], "item_id long, text string")
+    table = " ".join(str(7 * i % 1000) for i in range(5000))
+    docs = spark.createDataFrame([(1, "That is true of most gardens"), (2, "Sales: " + table), (3, "True."), (4, "Row 1 2 4 8 16 32 64 128 256 end"),
+                                  (5, FILLER + "Find the median of 3 5 8 13 21 34 55 89 144 233."), (6, "Yes. Is it right? No.")],
+                                 "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in leaked_items(docs, items).collect()} == {(3, 1), (4, 3), (5, 2)}
+
+
+def plain_windows(text):
+    """Windows of template words by plain Python, for texts of lower-case words and whole numbers: (template or words, values)."""
+    words = text.split()
+    template = ["<number>" if w.isdigit() else w for w in words]
+    for at in range(len(words) - WINDOW + 1):
+        numbers = [w.isdigit() for w in words[at:at + WINDOW]]
+        yield tuple((words if sum(numbers) > WINDOW - ORDINARY else template)[at:at + WINDOW]), words[at:at + WINDOW]
+
+
+def test_equals_a_plain_search(spark):
+    rng = random.Random(4)
+    items = {i: " ".join(rng.choice(["red", "blue", "tall", "old", "12", "7"]) for _ in range(rng.randint(8, 14))) for i in range(12)}
+    docs = {}
+    for d in range(80):
+        text = rng.choice(list(items.values())).split()
+        changed = {"12": rng.choice(["12", "40"]), "7": rng.choice(["7", "40", "9"])}
+        text = [rng.choice(["red", "5"]) if rng.random() < 0.06 else changed.get(w, w) for w in text]
+        docs[d] = " ".join(["so", *text, "then", *rng.choice(list(items.values())).split()[:rng.randint(0, 9)]])
+    expected = set()
+    for i, item in items.items():
+        wanted = list(plain_windows(item))
+        for d, doc in docs.items():
+            places = {}
+            for q, (key, values) in enumerate(plain_windows(doc)):
+                for p, (other, originals) in enumerate(wanted):
+                    if key == other:
+                        places.setdefault(q - p, []).append((p, list(zip(originals, values))))
+            covered = set()
+            for matches in places.values():
+                values = {}
+                for _, pairs in matches:
+                    for a, b in pairs:
+                        if a.isdigit():
+                            values.setdefault(a, set()).add(b)
+                if not values or sum(len(v) == 1 for v in values.values()) / len(values) >= MIN_AGREEMENT:
+                    covered |= {p for p, _ in matches}
+            if len(covered) / len(wanted) >= MIN_COVERAGE:
+                expected.add((d, i))
+    got = leaked_items(spark.createDataFrame(list(docs.items()), "doc_id long, text string"),
+                       spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == expected and len(expected) > 20
+
+
 def test_finds_every_whole_passage(spark, data_root):
     folder = f"{data_root}/sf0.01"
     docs = spark.read.parquet(f"{folder}/documents.parquet").where("text is not null").collect()
