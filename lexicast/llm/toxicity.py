@@ -2,8 +2,8 @@
 
 Folding lower-cases the text and maps look-alike letters and digit substitutions to
 the letters they stand for, so ``1d10t`` and a Cyrillic ``о`` are seen through.  The
-lexicon holds beginnings of words with the log odds of their documents being toxic,
-learned from labelled rows; phrases that turn a term harmless are exceptions.  The
+lexicon holds beginnings of words, and whole words of up to three letters, with the log
+odds of their documents being toxic, learned from labelled rows; phrases that turn a term harmless are exceptions.  The
 summed weight is normalised by text length and turned into a probability.
 """
 
@@ -23,6 +23,7 @@ from lexicast.llm.labelled import fold, labelled_sample
 from lexicast.sources.tables import read_table
 
 TRAIN_DOCUMENTS = 10000
+#: Lengths of word beginnings; shorter terms are whole words.
 SHORTEST, LONGEST = 4, 12
 MIN_TOXIC_DOCUMENTS, MIN_SHARE = 5, 0.75
 
@@ -35,6 +36,11 @@ def fold_text(text: str | None) -> str:
     return (text or "").lower().translate(FOLD)
 
 
+def beginnings_of(word: str) -> list[str]:
+    """The terms that a word would match: its beginnings, or a short word as a whole."""
+    return [word[:n] for n in range(min(SHORTEST, len(word)), min(len(word), LONGEST) + 1)]
+
+
 @dataclass
 class Lexicon:
     """Term weights, exception phrases, and the calibration from weight density to probability."""
@@ -74,9 +80,15 @@ class Lexicon:
             if start == 0 or not folded[start - 1].isalnum():
                 if weight is None:
                     allowed.append((start, end))
-                else:
+                elif size >= SHORTEST or not folded[end + 1:end + 2].isalnum():
                     hits[start] = weight
-        total = sum(w for s, w in hits.items() if not any(a <= s <= b for a, b in allowed))
+        allowed.sort(reverse=True)
+        total, harmless_until = 0.0, -1
+        for start in sorted(hits):
+            while allowed and allowed[-1][0] <= start:
+                harmless_until = max(harmless_until, allowed.pop()[1])
+            if start > harmless_until:
+                total += hits[start]
         return math.log1p(10 * total / math.sqrt(max(1, len(folded.split())))) if total else 0.0
 
     def score(self, text: str | None) -> float:
@@ -93,8 +105,9 @@ def learn_terms(sample: DataFrame) -> dict[str, float]:
     @F.arrow_udf("array<string>")
     def beginnings(texts: pa.Array) -> pa.Array:
         def of(text):
-            words = {w for raw in set(fold_text(text).split()) if (w := raw.strip(".,;:!?\"'()*#%&|"))}
-            return sorted({w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)})
+            lettered = (raw for raw in set((text or "").split()) if len(raw) >= SHORTEST or any(map(str.isalpha, raw)))
+            words = {w for raw in lettered if (w := fold_text(raw).strip(".,;:!?\"'()*#%&|"))}
+            return sorted({term for w in words for term in beginnings_of(w)})
         return pa.array([of(t.as_py()) for t in texts], pa.list_(pa.string()))
 
     toxic, all_documents = F.sum("label"), F.count("*")
@@ -102,7 +115,7 @@ def learn_terms(sample: DataFrame) -> dict[str, float]:
                .agg(toxic.alias("toxic"), all_documents.alias("documents"))
                .where((F.col("toxic") >= MIN_TOXIC_DOCUMENTS) & (F.col("toxic") >= MIN_SHARE * F.col("documents"))))
     counts = {r.term: (r.toxic, r.documents) for r in counted.collect()}
-    longer = {t[:-1] for t in counts if counts.get(t[:-1]) == counts[t]}
+    longer = {t[:-1] for t in counts if len(t) > SHORTEST and counts.get(t[:-1]) == counts[t]}
     found = {t: math.log((n + 0.5) / (m - n + 0.5)) for t, (n, m) in counts.items() if t not in longer}
     return {t: w for t, w in found.items() if not any(t[:n] in found for n in range(SHORTEST, len(t)))}
 
@@ -113,7 +126,7 @@ def learn_exceptions(sample: DataFrame, terms: dict[str, float], least: int = 5)
     def phrases(texts: pa.Array) -> pa.Array:
         def of(text):
             words = fold_text(text).split()
-            known = [any(w[:n] in terms for n in range(SHORTEST, min(len(w), LONGEST) + 1)) for w in words]
+            known = [any(term in terms for term in beginnings_of(w)) for w in words]
             return sorted({f"{words[i]} {words[i + 1]}" for i in range(len(words) - 1) if known[i] or known[i + 1]})
         return pa.array([of(t.as_py()) for t in texts], pa.list_(pa.string()))
 

@@ -1,3 +1,7 @@
+import math
+import random
+import time
+
 from lexicast.llm import rule_ensemble, toxicity
 from lexicast.llm.labelled import labelled_sample
 
@@ -46,3 +50,37 @@ def test_folding_and_exceptions():
     assert plain > 0 and lexicon.density("you 1D10T") == plain == lexicon.density("you іdіоt")
     assert lexicon.density("the trash can is full") == 0 == lexicon.density("balltrash") == lexicon.density(None)
     assert lexicon.density("idiot " + "word " * 500) < lexicon.density("idiot word")
+
+
+def test_automaton_equals_a_plain_scan():
+    # Made-up terms over a small alphabet, so that they overlap often.
+    rng = random.Random(6)
+    word = lambda low, high: "".join(rng.choices("ab", k=rng.randint(low, high)))
+    for _ in range(200):
+        terms = {word(1, 6): float(rng.randint(1, 9)) for _ in range(6)}
+        lexicon = toxicity.Lexicon(terms, tuple({f"{word(1, 4)} {word(1, 4)}" for _ in range(3)}))
+        text = " ".join(word(1, 7) for _ in range(30))
+        starts = [i for i in range(len(text)) if text[i] != " " and (i == 0 or text[i - 1] == " ")]
+        harmless = [(i, i + len(p)) for p in lexicon.exceptions for i in starts if text.startswith(p, i)]
+        total = 0.0
+        for i in starts:
+            whole = text[i:].split()[0]
+            fits = [t for t in terms if whole == t or len(t) >= toxicity.SHORTEST and whole.startswith(t)]
+            if fits and not any(a <= i < b for a, b in harmless):
+                total += terms[max(fits, key=len)]
+        assert abs(lexicon.density(text) - (math.log1p(10 * total / math.sqrt(30)) if total else 0)) < 1e-9
+
+
+def test_short_words_become_terms(spark):
+    # Made-up insult "zok"; harmless words begin alike.
+    rows = [(f"you zok number{i}", 1) for i in range(20)] + [(f"the zoko plant number{i}", 0) for i in range(20)]
+    terms = toxicity.learn_terms(spark.createDataFrame(rows, "text string, label int"))
+    lexicon = toxicity.Lexicon(terms)
+    assert "zok" in terms and lexicon.density("a Z0K!") > 0 == lexicon.density("a zoko")
+
+
+def test_long_texts_take_linear_time():
+    lexicon = toxicity.Lexicon({"idiot": 5.0, "trash": 4.0}, ("trash can",))
+    started = time.process_time()
+    assert lexicon.density("idiot trash can word " * 500000) > 0
+    assert time.process_time() - started < 20
