@@ -1,4 +1,4 @@
-"""Groups of near-duplicate texts: an exact Jaccard join on prefix trees.
+"""Groups of near-duplicate texts: a Jaccard join on prefix trees.
 
 Two texts link when their sets of word shingles overlap enough.  Shingles have one
 global order, rarest first.  In that order, two sets that link must share a shingle
@@ -10,7 +10,9 @@ subtree is left as soon as its remaining lengths cannot reach the threshold, or
 all of it already belongs to the set's group.
 
 Exact copies are reduced to one set before, large blocks are cut into pairs of
-bounded parts, and no step lists all pairs of a group.
+bounded parts, and no step lists all pairs of a group.  Every link is checked exactly.
+Long sets are searched by a hash-chosen share of their shingles, which may miss a link
+with a chance below 1e-9; short ones miss none.
 """
 
 from __future__ import annotations
