@@ -8,10 +8,9 @@ it left off.  Sinks are exactly-once:
   ``sources.committed``); a batch replayed after a failure finds its unit
   committed and is skipped, so nothing is written twice.
 
-The running n-gram counts are the streaming aggregation's own state (kept in
-the checkpoint); each batch's updated keys are appended as a unit, periodic
-snapshots compact them, and the current table is "latest value per key" over
-the latest snapshot and the units after it.
+Each batch appends the n-gram counts of its own lines as a unit, periodic snapshots
+add them up, and the current table is the sum over the latest snapshot and the units
+after it.  So no executor has to hold the counts of the whole stream in memory.
 """
 
 from __future__ import annotations
@@ -25,10 +24,11 @@ from pyspark.sql.streaming import StreamingQuery
 from lexicast.functions.parsing import corpus_record_fields
 from lexicast.functions.text import utc_day
 from lexicast.operators.features import held_caches
-from lexicast.operators.ngrams import KEY, ngram_occurrences, with_tokens
+from lexicast.operators.ngrams import corpus_counts, merge_counts, ngram_occurrences, with_tokens
 from lexicast.plans import prediction
 from lexicast.profiles import TextProfile
 from lexicast.sources import committed
+from lexicast.sources.tables import spread
 
 
 def _unit(batch_id: int) -> str:
@@ -70,49 +70,37 @@ def count_stream(spark: SparkSession, lines: DataFrame, text_col: str, profile:
                  compact_every: int = 20) -> StreamingQuery:
     """Keep the n-gram count table of a line stream current (update mode).
 
-    Each batch appends a unit with the keys it changed and their new totals.
+    Each batch appends a unit with the counts of its own lines.
     Every ``compact_every`` batches a snapshot of the whole table is committed,
     so reading the table never merges more than ``compact_every`` units on top
     of one snapshot.  ``on_batch(spark, batch_id)`` runs after a batch's unit
     (and snapshot) is committed.
     """
-    occ = ngram_occurrences(with_tokens(lines.select(text_col), text_col, profile), with_total=True)
-    running = occ.groupBy(*KEY).agg(F.sum("w").alias("cnt"))
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        committed.write_once(spark, table_dir, _unit(batch_id), batch.select(*KEY, "cnt"))
+        committed.write_once(spark, table_dir, _unit(batch_id), corpus_counts(spread(batch), text_col, profile))
         if (batch_id + 1) % compact_every == 0:
             committed.write_once(spark, _snapshots(table_dir), _unit(batch_id),
                                  current_counts(spark, table_dir, upto=batch_id))
         if on_batch is not None:
             on_batch(spark, batch_id)
 
-    query = (running.writeStream.outputMode("update").foreachBatch(sink)
+    query = (lines.select(text_col).writeStream.foreachBatch(sink)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return _run(query, wait)
 
 
 def current_counts(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
-    """The count table: the latest snapshot, then each key's latest value in later units (n = 0 present)."""
+    """The count table: the latest snapshot and all later units, added up (n = 0 present)."""
     limit = upto if upto is not None else float("inf")
     snaps = {int(u[1:]): p for u, p in committed.committed_units(spark, _snapshots(table_dir)).items()
              if int(u[1:]) <= limit}
     base = max(snaps) if snaps else -1
-    units = {int(u[1:]): p for u, p in committed.committed_units(spark, table_dir).items()
-             if base < int(u[1:]) <= limit}
-    parts = [spark.createDataFrame([(0, None, None, None, 0, -2)],
-                                   "n int, w1 string, w2 string, w3 string, cnt bigint, batch bigint")]
-    if snaps:
-        parts.append(spark.read.parquet(snaps[base]).select(*KEY, "cnt", F.lit(base).cast("bigint").alias("batch")))
-    if units:
-        rows = spark.read.parquet(*units.values()).withColumn(
-            "batch", F.regexp_extract(F.col("_metadata.file_path"), "/b([0-9]{12})/", 1).cast("bigint"))
-        parts.append(rows.select(*KEY, "cnt", "batch"))
-    merged = parts[0]
-    for part in parts[1:]:
-        merged = merged.unionByName(part)
-    latest = merged.groupBy(*KEY).agg(F.max_by("cnt", "batch").alias("cnt"))
-    return latest.select(*KEY, F.col("cnt").cast("bigint"))
+    units = [p for u, p in committed.committed_units(spark, table_dir).items() if base < int(u[1:]) <= limit]
+    paths = ([snaps[base]] if snaps else []) + units
+    if not paths:
+        return spark.createDataFrame([(0, None, None, None, 0)], "n int, w1 string, w2 string, w3 string, cnt bigint")
+    counts = spark.read.parquet(*paths)
+    return merge_counts(counts) if len(paths) > 1 else counts
 
 
 def prediction_stream(spark: SparkSession, lines: DataFrame, text_col: str, profile: TextProfile,

@@ -81,6 +81,13 @@ def test_stream_counts_survive_restart(spark, scratch):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_stream_counts_are_not_held_by_executors(spark, scratch):
+    write_stream_files(f"{scratch}/src", LINES, 2, "part")
+    ns.count_stream(spark, ns.read_stream(spark, f"{scratch}/src", "line string"), "line", PROFILE, f"{scratch}/t", f"{scratch}/cp")
+    assert "state" not in os.listdir(f"{scratch}/cp")
+    assert ns.current_counts(spark, f"{scratch}/t").where("n = 0").first().cnt == sum(len(t.replace("x", "").split()) for t in LINES)
+
+
 def test_quarantine_diverts_late_lines(spark, scratch):
     src = f"{scratch}/src"
     os.makedirs(src)
