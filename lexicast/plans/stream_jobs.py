@@ -15,7 +15,7 @@ from lexicast.sources.tables import fresh_dir, is_folder, read_table
 from lexicast.streaming import ngram_stream as ns
 
 
-#: Bytes per batch of the streams whose result does not depend on the order of arrival.
+#: Bytes per batch.
 BATCH_BYTES = 1 << 30
 
 
@@ -46,7 +46,7 @@ def streaming_prediction_table(spark: SparkSession, dataset_dir: str, state_dir:
 def streaming_daily_trigram_counts(spark: SparkSession, dataset_dir: str, state_dir: str | None = None) -> DataFrame:
     """Trigram counts per day of file modification time, with a 14-day lateness allowance."""
     state = state_dir or fresh_dir(spark, "stream-daily")
-    lines = table_stream(spark, dataset_dir, "text_lines")
+    lines = table_stream(spark, dataset_dir, "text_lines", BATCH_BYTES)
     ns.daily_trigram_stream(spark, lines, text_profile(spark, dataset_dir), f"{state}/out", f"{state}/checkpoint")
     return ns.final_daily_counts(spark, f"{state}/out")
 
@@ -54,7 +54,7 @@ def streaming_daily_trigram_counts(spark: SparkSession, dataset_dir: str, state_
 def late_file_quarantine_stream(spark: SparkSession, dataset_dir: str, state_dir: str | None = None) -> DataFrame:
     """Lines that arrived behind the event-time watermark, diverted to a quarantine table."""
     state = state_dir or fresh_dir(spark, "stream-late")
-    lines = table_stream(spark, dataset_dir, "text_lines")
+    lines = table_stream(spark, dataset_dir, "text_lines", BATCH_BYTES)
     ns.quarantine_stream(spark, lines, f"{state}/out", f"{state}/checkpoint")
     return ns.quarantined_lines(spark, f"{state}/out")
 

@@ -47,8 +47,7 @@ def read_stream(spark: SparkSession, folder: str, schema, glob: str | None = Non
                 files_per_batch: int = 1, bytes_per_batch: int | None = None) -> DataFrame:
     """A Parquet file stream over ``folder`` (optionally only files matching ``glob``).
 
-    A batch takes ``files_per_batch`` files, or files up to ``bytes_per_batch`` if
-    given.  Lateness follows the order of arrival, so streams that judge it take one file at a time.
+    A batch takes ``files_per_batch`` files, or files up to ``bytes_per_batch`` if given.
     """
     reader = spark.readStream.schema(schema)
     reader = (reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch
@@ -136,8 +135,9 @@ MICROSECOND = dt.timedelta(microseconds=1)
 
 
 def arrivals(lines: DataFrame) -> DataFrame:
-    """A file stream with each row's place in the order of arrival: its file and position."""
-    return lines.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    """A file stream with each row's place in the order of arrival: its file, oldest first, and position."""
+    file = F.struct("_metadata.file_modification_time", "_metadata.file_path")
+    return lines.select("*", file.alias("__file"), F.col("_metadata.row_index").alias("__row"))
 
 
 def with_lateness(batch: DataFrame, seen: int | None, lateness: dt.timedelta) -> DataFrame:

@@ -136,6 +136,16 @@ def test_quarantine_sees_late_lines_within_a_batch(spark, scratch, monkeypatch):
     assert sorted(r.offset for r in ns.quarantined_lines(spark, f"{scratch}/out").collect()) == [3, 5]
 
 
+def test_files_of_one_batch_are_judged_oldest_first(spark, scratch):
+    for age, (part, days) in enumerate([(2, [0]), (1, [9]), (0, [1, 8])]):
+        write_arrivals(f"{scratch}/src", part, days)
+        os.utime(f"{scratch}/src/p{part}.parquet", (10**9 + age, 10**9 + age))
+    lines = ns.read_stream(spark, f"{scratch}/src", LINE_SCHEMA, bytes_per_batch=1 << 30)
+    ns.quarantine_stream(spark, lines, f"{scratch}/out", f"{scratch}/cp")
+    assert len(committed.list_names(spark, f"{scratch}/out/lines")) == 1
+    assert [(r.file_name, r.offset) for r in ns.quarantined_lines(spark, f"{scratch}/out").collect()] == [("f0", 0)]
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
 def test_daily_counts_drop_late_lines_and_survive_restart(spark, scratch, zone):
     before = spark.conf.get("spark.sql.session.timeZone")
