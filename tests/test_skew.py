@@ -67,3 +67,13 @@ def test_broadcast_lookups_equal_plain_joins(spark):
     got = feat.trigram_features(counts)
     expected = plain_features(counts)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_text_is_counted_in_pieces_of_its_partitions(spark):
+    from lexicast.operators.ngrams import COUNTED_PIECES
+    from lexicast.plans.text_jobs import document_records
+
+    documents = spark.createDataFrame([("a b\nc",), (None,)] * 20, "text string").repartition(16)
+    records = document_records(documents)
+    assert records.rdd.getNumPartitions() == 16 * COUNTED_PIECES
+    assert sorted(r.text for r in records.collect() if r.text is not None) == ["a b"] * 20 + ["c"] * 20
