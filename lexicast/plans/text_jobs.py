@@ -56,7 +56,7 @@ def text_profile(spark: SparkSession, dataset_dir: str) -> TextProfile:
 
 def text_lines_prediction_table(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Ranked next-word table of a plain-text corpus (one record per line); written as model lines."""
-    lines = spread(read_table(spark, dataset_dir, "text_lines")).select("line")
+    lines = spread(read_table(spark, dataset_dir, "text_lines"), COUNTED_PIECES).select("line")
     model = reusable(prediction.model_from_counts(corpus_counts(lines, "line", text_profile(spark, dataset_dir))))
     tsv.write_ordered_model(model, fresh_dir(spark, "text-model"))
     return model
