@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lexicast.functions.parsing import corpus_record_fields
 from lexicast.functions.text import utc_day
 from lexicast.operators.features import held_caches
-from lexicast.operators.ngrams import corpus_counts, merge_counts, ngram_occurrences, with_tokens
+from lexicast.operators.ngrams import COUNTED_PIECES, corpus_counts, merge_counts, ngram_occurrences, with_tokens
 from lexicast.plans import prediction
 from lexicast.profiles import TextProfile
 from lexicast.sources import committed
@@ -76,7 +76,7 @@ def count_stream(spark: SparkSession, lines: DataFrame, text_col: str, profile:
     (and snapshot) is committed.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        committed.write_once(spark, table_dir, _unit(batch_id), corpus_counts(spread(batch), text_col, profile))
+        committed.write_once(spark, table_dir, _unit(batch_id), corpus_counts(spread(batch, COUNTED_PIECES), text_col, profile))
         if (batch_id + 1) % compact_every == 0:
             committed.write_once(spark, _snapshots(table_dir), _unit(batch_id),
                                  current_counts(spark, table_dir, upto=batch_id))
