@@ -15,9 +15,10 @@ Every task packs its own rows from a window of bounded size; nothing is shuffled
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from zlib import crc32
@@ -28,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from lexicast.sources.tables import read_table
 
@@ -37,11 +38,32 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 END = 2
 #: Examples that wait for a place, and rows handed on at once.
 WINDOW, ROWS = 1024, 2000
+#: Rows of text that are encoded at once.
+TEXT_ROWS = 500
 #: Characters whose words are encoded together, and words remembered per worker process.
-CHUNK_CHARS, REMEMBERED_WORDS = 2_000_000, 400_000
+CHUNK_CHARS, REMEMBERED_WORDS = 2_000_000, 1_200_000
 #: A control character, which is a token of its own when it stands alone.
 MARK = "\x01"
 
+#: Settings by which a plain word is one piece, and a sign after it another: its lower-case letters go to the merges as bytes.
+LETTER_RUNS = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+         "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}}
+#: Latin letters, which no normal form changes, and at most one sign.
+PLAIN_WORD = re.compile("[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+[.,]?")
+
+
+def words_of(text: str) -> list[str]:
+    """The parts of a text between white space."""
+    # Python also splits at four control characters that are no white space.
+    if any(sign in text for sign in "\x1c\x1d\x1e\x1f"):
+        return re.findall(r"[^ \t\n\r\f\v]+", text)
+    return text.split()
+
 
 class WordCoder:
     """Token ids by a tokenizer that drops white space and never joins characters across it.
@@ -54,12 +76,19 @@ class WordCoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.known = Tokenizer.from_str(vocabulary), {}
         self.tokenizer.encode_special_tokens = True
+        settings = json.loads(vocabulary)
+        self.letter_runs = all(settings.get(name) == value for name, value in LETTER_RUNS.items())
+        # The merges alone, for words whose pieces are known beforehand.
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.byte_signs = {c: as_bytes.pre_tokenize_str(c)[0][0] for c in [MARK, *map(chr, range(0xDF, 0x100))]}
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text; the new words of many texts are encoded together."""
         waiting, chars = [], 0
         for text in texts:
-            waiting.append(re.findall(r"[^ \t\n\r\f\v]+", text or ""))
+            waiting.append(words_of(text or ""))
             chars += len(text or "")
             if chars > CHUNK_CHARS:
                 yield from self._encode_words(waiting)
@@ -75,10 +104,23 @@ class WordCoder:
 
     def _learn(self, words: set[str]) -> None:
         """Encode words in groups, with a mark between them: that is faster than one by one."""
+        plain = [w for w in words if PLAIN_WORD.fullmatch(w)] if self.letter_runs else []
+        others = words.difference(plain)
+        unmarked = [w for w in others if MARK not in w]
+        self._learn_groups(self.merges, _groups(plain), self._pieces)
+        self._learn_groups(self.tokenizer, _groups(unmarked) + [[w] for w in others if MARK in w], str)
+
+    def _pieces(self, text: str) -> str:
+        """Plain words as the tokenizer hands them to the merges, with spaces between the pieces."""
+        text = text.replace(".", " .").replace(",", " ,").lower()
+        # Far faster than translate(), as few of these letters occur.
+        for letter, signs in self.byte_signs.items():
+            text = text.replace(letter, signs)
+        return text
+
+    def _learn_groups(self, tokenizer: Tokenizer, groups: list[list[str]], prepared: Callable[[str], str]) -> None:
         mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids[0]
-        plain = [w for w in words if MARK not in w]
-        groups = [plain[i:i + 200] for i in range(0, len(plain), 200)] + [[w] for w in words if MARK in w]
-        joined = self.tokenizer.encode_batch_fast([f" {MARK} ".join(g) for g in groups], add_special_tokens=False)
+        joined = tokenizer.encode_batch_fast([prepared(f" {MARK} ".join(g)) for g in groups], add_special_tokens=False)
         for group, found in zip(groups, joined):
             ids, start = np.array(found.ids, "<u4"), 0
             raw, ends = ids.tobytes(), [*np.flatnonzero(ids == mark).tolist(), len(ids)] if len(group) > 1 else [len(ids)]
@@ -87,12 +129,24 @@ class WordCoder:
                 start = end + 1
 
 
+def _groups(words: list[str]) -> list[list[str]]:
+    return [words[i:i + 200] for i in range(0, len(words), 200)]
+
+
 @lru_cache(maxsize=1)
 def word_coder(vocabulary: str) -> WordCoder:
     """One coder per worker process, however many queries it serves."""
     return WordCoder(vocabulary)
 
 
+def ids_of(texts: pa.Array, vocabulary: str, end: int) -> pa.ListArray:
+    """The ids of each text, and then ``end``."""
+    tail = np.array([end], "<u4").tobytes()
+    found = [ids + tail for ids in word_coder(vocabulary).encode(text.as_py() for text in texts)]
+    ends = np.cumsum([0, *(len(f) // 4 for f in found)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+
+
 def with_token_ids(documents: DataFrame, vocabulary: str, end: int = END) -> DataFrame:
     """Add ``token_ids``, the ids of ``text`` and then ``end``; null and empty texts have only ``end``.
 
@@ -102,10 +156,7 @@ def with_token_ids(documents: DataFrame, vocabulary: str, end: int = END) -> Dat
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        tail = np.array([end], "<u4").tobytes()
-        found = [ids + tail for ids in word_coder(shared.value).encode(text.as_py() for text in texts)]
-        ends = np.cumsum([0, *(len(f) // 4 for f in found)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+        return ids_of(texts, shared.value, end)
 
     return documents.withColumn("token_ids", encode("text"))
 
@@ -200,7 +251,7 @@ class Packer:
         return taken
 
 
-def packed(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
+def packed(examples: DataFrame, limits: Limits = Limits(), vocabulary: str | None = None, as_bytes: bool = False) -> DataFrame:
     """Pack examples into sequences: doc_id, start, token_ids, doc_tokens, sequence_id, offset.
 
     ``examples`` has ``doc_id``, ``token_ids`` (array of int) and, optionally, ``bears_loss``
@@ -208,13 +259,25 @@ def packed(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
     Each row of the result is a piece of an example: its ids from ``start`` on, placed at
     ``offset`` of a sequence.  ``doc_tokens`` is the example's length.  Null and empty arrays
     give no rows; rows that share a doc_id are separate examples; other columns are left out.
+
+    With a ``vocabulary``, ``examples`` has ``text`` instead, whose ids are those of ``with_token_ids``:
+    one Python process per task then encodes and packs, and no array of a whole example leaves it.
+    ``as_bytes`` gives ``token_ids`` as binary, little-endian 32-bit ids as training data is often stored.
     """
     with_loss = "bears_loss" in examples.columns
+    shared = None if vocabulary is None else examples.sparkSession.sparkContext.broadcast(vocabulary)
     kind, id_type = examples.schema["doc_id"].dataType.simpleString(), to_arrow_type(examples.schema["doc_id"].dataType)
     columns = ["doc_id", "start", "token_ids", "doc_tokens", "sequence_id", "offset"]
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The batches in small parts, with ids in place of texts."""
         for batch in batches:
+            for start in range(0, batch.num_rows, TEXT_ROWS):
+                part = batch.slice(start, TEXT_ROWS)
+                yield part.set_column(1, "token_ids", ids_of(part.column(1), shared.value, END))
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
+        for batch in batches if shared is None else encoded(batches):
             for i in range(batch.num_rows):
                 ids = batch.column(1)[i].values
                 if ids is None or not len(ids):
@@ -248,19 +311,25 @@ def packed(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
         examples, starts, ids, sizes, numbers, offsets = zip(*rows)
-        ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+        if as_bytes:
+            tokens = pa.array([i.astype("<i4").tobytes() for i in ids], pa.binary())
+        else:
+            ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+            tokens = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids), pa.int32()))
         return pa.RecordBatch.from_arrays(
-            [pa.array(examples, id_type), pa.array(starts, pa.int64()),
-             pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids), pa.int32())),
-             *(pa.array(c, pa.int64()) for c in (sizes, numbers, offsets))], columns)
+            [pa.array(examples, id_type), pa.array(starts, pa.int64()), tokens, *(pa.array(c, pa.int64()) for c in (sizes, numbers, offsets))], columns)
 
-    needed = ["doc_id", "token_ids", *(["bears_loss"] if with_loss else [])]
+    needed = ["doc_id", "token_ids" if shared is None else "text", *(["bears_loss"] if with_loss else [])]
     return examples.select(*needed).mapInArrow(
-        pack, f"doc_id {kind}, start long, token_ids array<int>, doc_tokens long, sequence_id long, offset long")
+        pack, f"doc_id {kind}, start long, token_ids {'binary' if as_bytes else 'array<int>'}, doc_tokens long, "
+              "sequence_id long, offset long")
 
 
 def with_digest(pieces: DataFrame) -> DataFrame:
     """Replace ``token_ids`` by their number ``length`` and the CRC-32 ``ids_crc32`` of little-endian 32-bit ids."""
+    if pieces.schema["token_ids"].dataType.typeName() == "binary":
+        length = (F.octet_length("token_ids") / 4).cast("long")
+        return pieces.select("*", length.alias("length"), F.crc32("token_ids").alias("ids_crc32")).drop("token_ids")
 
     @F.arrow_udf("struct<length: long, ids_crc32: long>")
     def digest(arrays: pa.Array) -> pa.Array:
@@ -274,5 +343,5 @@ def with_digest(pieces: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences, with a digest of its ids."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE), encoding="utf-8") as file:
-        documents = with_token_ids(read_table(spark, dataset_dir, "documents").select("doc_id", "text"), file.read())
-    return with_digest(packed(documents)).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+        pieces = packed(read_table(spark, dataset_dir, "documents"), vocabulary=file.read(), as_bytes=True)
+    return with_digest(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

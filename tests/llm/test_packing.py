@@ -76,6 +76,32 @@ def test_token_ids_equal_those_of_the_tokenizer(spark, monkeypatch):
         assert digests[row.doc_id].ids_crc32 == crc32(np.array(row.token_ids, "<u4").tobytes())
 
 
+def test_texts_are_encoded_and_packed_in_one_pass(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY_FILE)
+    rng = random.Random(2)
+    words = ["Straße,", "ÀÉÎ.", "naïve", "ß", "ÿ.", "a×b", "ª", "e\u0301", "Don't.", "END.,", ".", "x,", "Übung", "ŒUVRE", "word\x01",
+             "a\u2028b", "a\u3000b", "a\u200ab", "a\x1fb", "a\x85b"]
+    texts = [None, "", *("\n ".join(rng.choices(words, k=rng.randrange(40))) for _ in range(300))]
+    with open(path, encoding="utf-8") as file:
+        vocabulary = file.read()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
+    table = packing.packed(docs, Limits(64, 8, 64), vocabulary, as_bytes=True)
+    # Tasks hold one Python process each, not one per step.
+    plan = packing.with_digest(table)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "ArrowEvalPython" not in plan
+    found = defaultdict(bytes)
+    for row in sorted(table.collect(), key=lambda r: r.start):
+        assert len(found[row.doc_id]) == 4 * row.start
+        found[row.doc_id] += row.token_ids
+    known = Tokenizer.from_file(path)
+    for doc_id, text in enumerate(texts):
+        ids = [*known.encode(text or "", add_special_tokens=False).ids, packing.END]
+        assert found[doc_id] == np.array(ids, "<u4").tobytes()
+    for row in packing.with_digest(table).collect():
+        ids = found[row.doc_id][4 * row.start:4 * (row.start + row.length)]
+        assert row.ids_crc32 == crc32(ids)
+
+
 def test_empty_table_and_wrong_limits(spark):
     assert packing.packed(spark.createDataFrame([], "doc_id long, token_ids array<int>")).collect() == []
     for wrong in [(100, 4, 4), (64, 0, 4), (64, 4, 0)]:
