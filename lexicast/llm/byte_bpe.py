@@ -13,7 +13,8 @@ import base64
 import hashlib
 import heapq
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from itertools import chain
 
@@ -31,7 +32,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Text per recursive query, in characters, and pieces remembered per worker process.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 1_000_000
 REMEMBERED_PIECES = 500_000
 #: Bytes of pieces in one recursive query, which bounds its memory whatever the script.
 QUERY_BYTES = 1_000_000
@@ -116,7 +117,7 @@ class PieceCoder:
         decoded = self._decode(coded)
         for piece, held in zip(new, parts):
             ids = coded[held[0]] if len(held) == 1 else [i for part in held for i in coded[part]]
-            self.known[piece] = (ids, ",".join(map(str, ids)), b"".join([decoded[part] for part in held]))
+            self.known[piece] = (array("i", ids), ",".join(map(str, ids)), b"".join([decoded[part] for part in held]))
 
     def cut(self, raw: bytes) -> list[bytes]:
         """Cut a long piece where no token can lie on both sides, so that its parts merge like the whole."""
@@ -158,7 +159,7 @@ class PieceCoder:
                 start, size = stop, 0
         return found
 
-    def encode(self, texts: list[str | None]) -> Iterator[list[tuple[list[int], str, bytes]]]:
+    def encode(self, texts: Sequence[str | None]) -> Iterator[list[tuple[array, str, bytes]]]:
         """Per text, its pieces as (ids, ids as text, decoded bytes); null texts are empty."""
         split = regex.compile(SPLIT)
         chunk, chars = [], 0
@@ -179,7 +180,7 @@ def _rows(pieces: list[int], sizes: list[int], tokens) -> pa.Table:
                      "token": np.asarray(tokens, np.int64)})
 
 
-def merge_long(raw: bytes, ranks: dict[bytes, int]) -> list[int]:
+def merge_long(raw: bytes, ranks: dict[bytes, int]) -> array:
     """The same contraction for one very long piece: a heap of pairs over linked positions."""
     end = len(raw)
     ends = list(range(1, end + 1)) + [end]
@@ -202,7 +203,17 @@ def merge_long(raw: bytes, ranks: dict[bytes, int]) -> list[int]:
             ends[start], before[stop] = stop, start
             offer(start)
             offer(before[start])
-    return [ranks[raw[i:ends[i]]] for i in range(end) if alive[i]]
+    return array("i", [ranks[raw[i:ends[i]]] for i in range(end) if alive[i]])
+
+
+def ids_of(texts: pa.Array, coder: PieceCoder) -> pa.ListArray:
+    """The ids of each text, kept as 32-bit numbers throughout: a list of Python's numbers takes many times the memory."""
+    found, ends = array("i"), [0]
+    for pieces in coder.encode(texts.to_pylist()):
+        for ids, _, _ in pieces:
+            found.extend(ids)
+        ends.append(len(found))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(found, np.int32)))
 
 
 def with_token_ids(documents: DataFrame, ranks: dict[bytes, int], into: str = "token_ids") -> DataFrame:
@@ -215,8 +226,7 @@ def with_token_ids(documents: DataFrame, ranks: dict[bytes, int], into: str = "t
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        found = [[i for ids, _, _ in pieces for i in ids] for pieces in coder.value.encode(texts.to_pylist())]
-        return pa.array(found, pa.list_(pa.int32()))
+        return ids_of(texts, coder.value)
 
     return documents.withColumn(into, encode("text"))
 

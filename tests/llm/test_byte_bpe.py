@@ -1,7 +1,9 @@
 import hashlib
 import os
 import random
+from array import array
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -57,3 +59,12 @@ def test_digests_of_texts_without_spaces(spark, ranks):
         assert row.n_tokens == len(ids)
         assert row.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256((texts[row.doc_id] or "").encode()).hexdigest()
+
+
+def test_ids_are_held_as_small_numbers(ranks):
+    texts = [f"word{i} other" for i in range(300)] + [None, ""]
+    coder = byte_bpe.PieceCoder(ranks)
+    found = byte_bpe.ids_of(pa.array(texts), coder)
+    assert found.value_lengths().to_pylist()[-2:] == [0, 0] and found.type == pa.list_(pa.int32())
+    assert all(isinstance(ids, array) for ids, _, _ in coder.known.values())
+    assert byte_bpe.ids_of(pa.array([], pa.string()), coder).to_pylist() == []
