@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lexicast.functions.parsing import corpus_record_fields, corpus_weight_fields
 from lexicast.functions.text import full_match, raw_tokens
 from lexicast.operators import ngrams
-from lexicast.operators.ngrams import corpus_counts, ngram_occurrences, with_tokens
+from lexicast.operators.ngrams import COUNTED_PIECES, corpus_counts, ngram_occurrences, with_tokens
 from lexicast.operators.features import reusable, salted_join
 from lexicast.operators.ranking import best_rows, top_per_group
 from lexicast.plans import prediction
@@ -191,7 +191,8 @@ def dedup_corpus_records(spark: SparkSession, dataset_dir: str, output: str | No
 
 
 def dedup_records(records: DataFrame) -> DataFrame:
-    return (records.where(F.col("text").isNotNull())
+    """The distinct texts; most are new to a task, so they fill its memory, and it is given a small part of the table."""
+    return (spread(records, COUNTED_PIECES).where(F.col("text").isNotNull())
             .groupBy("text").agg(F.min("record_id").alias("record_id"))
             .select("record_id", "text"))
 

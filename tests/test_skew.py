@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from lexicast.plans import corpus_jobs
 from lexicast.operators import features as feat
 from lexicast.operators.ngrams import corpus_counts
 from lexicast.profiles import TextProfile
@@ -77,3 +78,10 @@ def test_text_is_counted_in_pieces_of_its_partitions(spark):
     records = document_records(documents)
     assert records.rdd.getNumPartitions() == 16 * COUNTED_PIECES
     assert sorted(r.text for r in records.collect() if r.text is not None) == ["a b"] * 20 + ["c"] * 20
+
+
+def test_distinct_texts_are_found_in_small_parts_of_the_table(spark):
+    records = spark.range(4000, numPartitions=20).selectExpr("id AS record_id", "CAST(id % 1000 AS STRING) AS text")
+    found = corpus_jobs.dedup_records(records)
+    assert "RoundRobinPartitioning(160)" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.record_id, r.text) for r in found.collect()) == [(i, str(i)) for i in range(1000)]
