@@ -7,6 +7,7 @@ broadcast; everything else is aggregated before a shuffle and joined with salts.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,24 +37,36 @@ def bursts(yearly: DataFrame, charge: float) -> DataFrame:
              .withColumn("q", F.col("total") / F.col("whole")))
     # No burst can gain more than all uses together.
     rising = grams.where((F.col("q") < 0.5) & (F.col("total") * math.log(2) > charge))
-    absent = F.log((1 - 2 * F.col("q")) / (1 - F.col("q")))
+    rising = rising.withColumn("absent", F.log((1 - 2 * F.col("q")) / (1 - F.col("q"))))
 
     def burst(first: Column, last: Column, cnt: Column, weight: Column) -> Column:
         return F.struct(first.alias("first_year"), last.alias("last_year"), cnt.alias("cnt"), weight.alias("weight"))
 
+    def once(value: Column, use: Callable[[Column], Column]) -> Column:
+        """``use(value)`` with the value worked out once, however often it is used."""
+        return F.transform(F.array(value), use)[0]
+
     def step(state: Column, year: Column) -> Column:
-        gain = year["cnt"] * math.log(2) + (year["d"] - year["cnt"]) * absent
-        longer = gain + (year["until"] - year["d"] - state["until"]) * absent
-        extended, started = state["inside"] + longer, state["best"] - charge + gain
         last = state["open"]
-        goes_on = extended >= started
-        inside = F.greatest(extended, started)
-        now = F.when(goes_on, burst(last["first_year"], year["year"], last["cnt"] + year["cnt"], last["weight"] + longer)).otherwise(
-            burst(year["year"], year["year"], year["cnt"], gain))
-        before = F.when(goes_on, state["before"]).otherwise(state["bursts"])
-        return F.struct(F.greatest(inside, state["best"]).alias("best"),
-                        F.when(inside > state["best"], F.concat(before, F.array(now))).otherwise(state["bursts"]).alias("bursts"),
-                        inside.alias("inside"), now.alias("open"), before.alias("before"), year["until"].alias("until"))
+
+        def chosen(v: Column) -> Column:
+            goes_on = v["extended"] >= v["started"]
+            now = F.when(goes_on, burst(last["first_year"], year["year"], last["cnt"] + year["cnt"], last["weight"] + v["longer"])).otherwise(
+                burst(year["year"], year["year"], year["cnt"], v["gain"]))
+            before = F.when(goes_on, state["before"]).otherwise(state["bursts"])
+            return F.struct(F.greatest(v["extended"], v["started"]).alias("inside"), now.alias("now"), before.alias("before"))
+
+        def following(v: Column) -> Column:
+            return F.struct(F.greatest(v["inside"], state["best"]).alias("best"),
+                            F.when(v["inside"] > state["best"], F.concat(v["before"], F.array(v["now"]))).otherwise(state["bursts"]).alias("bursts"),
+                            v["inside"].alias("inside"), v["now"].alias("open"), v["before"].alias("before"), year["until"].alias("until"))
+
+        gain = year["cnt"] * math.log(2) + (year["d"] - year["cnt"]) * F.col("absent")
+        gap = (year["until"] - year["d"] - state["until"]) * F.col("absent")
+        gains = once(F.struct(gain.alias("gain"), gap.alias("gap")), lambda v: F.struct(
+            v["gain"].alias("gain"), (v["gain"] + v["gap"]).alias("longer"), (state["inside"] + (v["gain"] + v["gap"])).alias("extended"),
+            (state["best"] - charge + v["gain"]).alias("started")))
+        return once(once(gains, chosen), following)
 
     none = F.array().cast(f"array<{_BURST}>")
     start = F.struct(F.lit(0.0).alias("best"), none.alias("bursts"), F.lit(float("-inf")).alias("inside"),

@@ -51,3 +51,10 @@ def test_empty_tables(spark):
     used = spark.createDataFrame([], "decade int, word string, n long")
     words, texts = spark.createDataFrame([("f", "w", 1)], "file_name string, word string, f long"), spark.createDataFrame([("f",)], "file_name string")
     assert [tuple(r) for r in history.date_texts(used, words, texts).collect()] == [("f", 0, None, None)]
+
+
+def test_burst_step_works_out_the_usual_rate_once(spark):
+    """An n-gram's logarithm is taken once, not for each year and each use in the step."""
+    yearly = spark.createDataFrame([(1, "a", None, None, 1900, 50)], "n int, w1 string, w2 string, w3 string, year int, cnt long")
+    plan = history.bursts(yearly, 5.0)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("ln(") == 1
