@@ -3,8 +3,10 @@
 An edit inserts, deletes or replaces one character or swaps two adjacent ones.  Words
 within one edit of each other become equal once a character is left out of one or both,
 so the hashes of all such shortened forms are an index: candidates come from a join by
-hash, and each is then compared exactly.  Contexts with one misspelled word are settled
-first, so pairs of candidates for both words are built for the remaining ones only.
+hash, and each is then compared exactly.  Only the first words of the supplied contexts are
+replaced by their candidates; the second words of the known contexts are replaced by what
+they may have been misspelled as.  Both sides meet where they agree, so the candidates for
+two words are never multiplied with each other.
 """
 
 from __future__ import annotations
@@ -40,6 +42,26 @@ def near_words(asked: DataFrame, known: DataFrame) -> DataFrame:
     return pairs.where(_one_edit("word", "near"))
 
 
+def _exchanged(table: DataFrame, column: str, near: DataFrame, of: str, by: str) -> DataFrame:
+    """Each row once per pair of ``near`` whose word ``of`` it holds in a column, with the word ``by`` there instead."""
+    held = table.groupBy(F.col(column).alias(of)).agg(F.count("*").alias("held"))
+    lookup = near.join(held, of).select(F.col(of).alias("given"), F.col(by).alias("__by"), "held")
+    return salted_join(table, lookup, [(column, "given")], "held", table.count()).drop("held")
+
+
+def ends_as_given(starts: DataFrame, near: DataFrame) -> DataFrame:
+    """(w1, w2, end): per known first word and second word as supplied, the best known context.
+
+    ``end`` holds its edits (0 or 1), its occurrences below zero and its words: the least one is the best.
+    """
+    def end(edits: int) -> Column:
+        return F.struct(F.lit(edits).alias("edits"), (-F.col("started")).alias("less"), F.col("w1").alias("near_w1"),
+                        F.col("w2").alias("near_w2")).alias("end")
+
+    edited = _exchanged(starts.select("w1", "w2", "started"), "w2", near, "near", "word").select("w1", F.col("__by").alias("w2"), end(1))
+    return starts.select("w1", "w2", end(0)).unionByName(edited).groupBy("w1", "w2").agg(F.min("end").alias("end"))
+
+
 def near_contexts(contexts: DataFrame, starts: DataFrame) -> DataFrame:
     """(w1, w2, near_w1, near_w2, edits): the nearest known context of each distinct one that has any.
 
@@ -53,20 +75,11 @@ def near_contexts(contexts: DataFrame, starts: DataFrame) -> DataFrame:
         return table.select(F.explode(F.array("w1", "w2")).alias("word")).distinct()
 
     near = written(near_words(words(contexts), words(starts)), "near-words")
-
-    def corrected(table: DataFrame, column: str, into: str) -> DataFrame:
-        """Add every near word of a column; a word weighs the rows that hold it."""
-        held = table.groupBy(F.col(column).alias("word")).agg(F.count("*").alias("held"))
-        lookup = near.join(held, "word").select(F.col("word").alias("given"), F.col("near").alias(into), "held")
-        return salted_join(table, lookup, [(column, "given")], "held", table.count()).drop("held")
-
-    def best(candidates: DataFrame, edits: int) -> DataFrame:
-        known = starts.select(F.col("w1").alias("near_w1"), F.col("w2").alias("near_w2"), "started")
-        order = F.struct((-F.col("started")).alias("less"), "near_w1", "near_w2")
-        found = candidates.join(known, ["near_w1", "near_w2"]).groupBy("w1", "w2").agg(F.min(order).alias("best"))
-        return found.select("w1", "w2", "best.near_w1", "best.near_w2", F.lit(edits).alias("edits"))
-
-    first, second = corrected(contexts, "w1", "near_w1"), corrected(contexts, "w2", "near_w2")
-    once = written(best(first.withColumn("near_w2", F.col("w2")).unionByName(second.withColumn("near_w1", F.col("w1"))), 1), "one-edit")
-    rest = written(corrected(contexts.join(once, ["w1", "w2"], "left_anti"), "w1", "near_w1"), "first-words")
-    return once.unionByName(best(corrected(rest, "w2", "near_w2"), 2))
+    firsts = near.join(starts.select(F.col("w1").alias("near")).distinct(), "near", "left_semi")
+    seconds = near.join(contexts.select(F.col("w2").alias("word")).distinct(), "word", "left_semi")
+    candidates = contexts.select("w1", "w2", F.col("w1").alias("__by")).unionByName(_exchanged(contexts, "w1", firsts, "word", "near"))
+    ends = ends_as_given(starts, seconds).withColumnsRenamed({"w1": "__by"})
+    edits = F.col("end.edits") + (F.col("w1") != F.col("__by")).cast("int")
+    best = F.min(F.struct(edits.alias("edits"), "end.less", "end.near_w1", "end.near_w2")).alias("best")
+    found = candidates.join(ends, ["__by", "w2"]).groupBy("w1", "w2").agg(best)
+    return found.select("w1", "w2", "best.near_w1", "best.near_w2", "best.edits")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexicast.operators import suggestions
-from lexicast.operators.misspellings import near_contexts, near_words
+from lexicast.operators.misspellings import ends_as_given, near_contexts, near_words
 from lexicast.operators.ngrams import count_ngrams
 from lexicast.operators.ranking import best_rows
 from lexicast.plans import prediction
@@ -46,6 +46,15 @@ def test_nearest_context_wins(spark):
     assert got == expected
 
 
+def test_known_second_words_do_not_multiply(spark):
+    """However many second words are near a supplied one, a known first word has one row for it: the best."""
+    starts = spark.createDataFrame([("a", f"wor{c}", n) for n, c in enumerate("bcefgh")] + [("a", "word", 1)], "w1 string, w2 string, started long")
+    near = near_words(spark.createDataFrame([("word",), ("worx",)], "word string"), starts.select(F.col("w2").alias("word")))
+    got = {(r.w1, r.w2): tuple(r.end) for r in ends_as_given(starts, near).collect() if r.w2 in ("word", "worx")}
+    assert got == {("a", "word"): (0, -1, "a", "word"), ("a", "worx"): (1, -5, "a", "worh")}
+    assert ends_as_given(starts, near).count() == 8
+
+
 @pytest.mark.parametrize("band", [2, 3, 256])
 def test_free_places_are_the_first_gaps(spark, monkeypatch, band):
     monkeypatch.setattr(suggestions, "BAND", band)
