@@ -1,8 +1,10 @@
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from lexicast.functions.text import split_records
+from lexicast.operators import running_text
 from lexicast.operators.running_text import ranked_trigrams
 from lexicast.plans import prediction
 from lexicast.profiles import TextProfile
@@ -37,6 +39,17 @@ def test_trigrams_are_shuffled_once(spark):
     assert "SortMergeJoin" not in plan and plan.count("hashpartitioning(w2") == 1
 
 
+def test_more_text_is_dealt_to_more_tasks(spark, monkeypatch):
+    """Tasks that add up n-grams, and places of frequent words, grow in number and not in size."""
+    monkeypatch.setattr(running_text, "TASK_TOKENS", 20)
+    rng = random.Random(6)
+    df = spark.createDataFrame([(" ".join(rng.choices("abcdefghijklmnopqrst", k=20)),) for _ in range(100)], "text string")
+    found = ranked_trigrams(df, PROFILE)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"Exchange (?:hash|shuffle)\w+\(.*, (\d+)\)", plan)) == {"100"}
+    assert rows(found) == rows(from_counts(df))
+
+
 def test_one_context_with_most_tokens_is_left_to_the_counts(spark):
     df = spark.createDataFrame([(f"a b {c}{d}",) for c in "cdefgh" for d in "ijklmn"], "text string")
     assert ranked_trigrams(df, PROFILE) is None
