@@ -23,9 +23,16 @@ from pyspark.sql import functions as F
 from lexicast.sources.tables import local_path
 
 
+#: Bytes of SequenceFiles that one task reads at most, also where the file system's blocks are larger.
+SPLIT_BYTES = 32 << 20
+
+
 def read_sequencefile_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """``record_id, text`` from every SequenceFile of ``folder`` (key and value unchanged)."""
-    rdd = spark.sparkContext.sequenceFile(folder, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text")
+    place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    size = place.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(place).getLength()
+    rdd = spark.sparkContext.sequenceFile(folder, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text",
+                                          minSplits=max(2, -(-size // SPLIT_BYTES)))
     return spark.createDataFrame(rdd, "record_id bigint, text string")
 
 

@@ -152,3 +152,13 @@ def test_streams_read_tables_saved_as_folders(spark, data_root, scratch):
     expected = stream_jobs.streaming_ngram_counts(spark, whole)
     got = stream_jobs.streaming_ngram_counts(spark, scratch)
     assert expected.count() > 1000 and got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_large_sequence_files_are_read_in_parts(spark, tmp_path, monkeypatch):
+    """A file is cut by its size, though it fits in one block of the file system."""
+    monkeypatch.setattr(corpus_src, "SPLIT_BYTES", 200_000)
+    rows = [(i, f"{i} " * 100) for i in range(4000)]
+    spark.sparkContext.parallelize(rows, 1).saveAsSequenceFile(str(tmp_path / "records"))
+    found = corpus_src.read_sequencefile_corpus(spark, str(tmp_path / "records"))
+    assert found.rdd.getNumPartitions() >= 8
+    assert sorted(map(tuple, found.collect())) == rows
